@@ -17,13 +17,15 @@ NUMBER_TOKEN = r"[0-9,]+(?:\.[0-9]+)?"
 # optional $, token.
 RANGE_PATTERN = r"\$?(" + NUMBER_TOKEN + r")\s*[-\x{2013}]\s*\$?(" + NUMBER_TOKEN + r")"
 
-_NULL_DOUBLE = F.lit(None).cast("double")
+
+def _null_double() -> Column:
+    return F.lit(None).cast("double")
 
 
 def _token_value(token: Column) -> Column:
     """Value of a number token with commas dropped; null for commas only or no token."""
     digits = F.regexp_replace(token, ",", "")
-    return F.when(digits == "", _NULL_DOUBLE).otherwise(digits.try_cast("double"))
+    return F.when(digits == "", _null_double()).otherwise(digits.try_cast("double"))
 
 
 def price_from_text(text: Column) -> Column:
@@ -35,9 +37,9 @@ def price_from_text(text: Column) -> Column:
     first = F.regexp_extract(trimmed, NUMBER_TOKEN, 0)
     midpoint = (_token_value(range_lo) + _token_value(range_hi)) / F.lit(2.0)
     return (
-        F.when(trimmed == "", _NULL_DOUBLE)
+        F.when(trimmed == "", _null_double())
         .when(has_range, midpoint)
-        .when(first == "", _NULL_DOUBLE)
+        .when(first == "", _null_double())
         .otherwise(_token_value(first))
     )
 
@@ -50,8 +52,8 @@ def parse_price(raw: Column) -> Column:
     text = F.try_variant_get(variant, "$", "string")
     is_number = kind.startswith("DECIMAL") | kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
     return (
-        F.when(raw.isNull(), _NULL_DOUBLE)
+        F.when(raw.isNull(), _null_double())
         .when(is_number, F.when(number > 0, number))
         .when(kind == "STRING", price_from_text(text))
-        .otherwise(_NULL_DOUBLE)
+        .otherwise(_null_double())
     )
