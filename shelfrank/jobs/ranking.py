@@ -22,7 +22,7 @@ class Ranking:
         self.spark = spark
         self.data_dir = data_dir
         self.p = Pipeline(spark, data_dir)
-        self.model_dir = model_dir or job_root(spark, "ranker", data_dir)
+        self.model_dir = model_dir or job_root(spark, f"ranker-{rk.MODEL_VERSION}", data_dir)
 
     @cached_property
     def negatives(self) -> DataFrame:

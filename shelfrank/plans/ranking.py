@@ -22,6 +22,8 @@ NEGATIVES_PER_ROW = 10
 MAX_DRAWS = 100
 SEED = 42
 EPS = 1e-8
+# Version of the ranker's features and settings; saved models are kept per version.
+MODEL_VERSION = "gbt23-v1"
 
 MATRIX_ITEM_FEATURES = [
     "item_avg_rating",
@@ -154,7 +156,7 @@ def gbt(max_iter: int, seed: int = SEED) -> GBTClassifier:
 
 
 def fit_ranker(train_matrix: DataFrame, max_iter: int, seed: int = SEED) -> PipelineModel:
-    assembler = VectorAssembler(inputCols=FEATURE_NAMES, outputCol="features")
+    assembler = VectorAssembler(inputCols=FEATURE_NAMES, outputCol="features", handleInvalid="keep")
     data = train_matrix.withColumn("label", F.col("label").cast("double"))
     return MLPipeline(stages=[assembler, gbt(max_iter, seed)]).fit(data)
 
