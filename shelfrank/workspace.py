@@ -16,6 +16,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfrank.session import ship_package
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session; fails when none is configured."""
@@ -28,6 +30,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         )
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
+    ship_package(spark)
     return root.rstrip("/")
 
 
