@@ -152,6 +152,8 @@ def gbt(max_iter: int, seed: int = SEED) -> GBTClassifier:
         minInstancesPerNode=20,
         featureSubsetStrategy="0.8",
         seed=seed,
+        cacheNodeIds=True,
+        maxMemoryInMB=512,
     )
 
 
@@ -179,7 +181,7 @@ def best_tree_count(losses: list[float], patience: int) -> tuple[int, bool]:
 
 
 def train_ranker(train_matrix: DataFrame, valid_matrix: DataFrame, max_trees: int = 300, patience: int = 30,
-                 first_round: int = 60, seed: int = SEED) -> tuple[PipelineModel, int]:
+                 first_round: int | None = None, seed: int = SEED) -> tuple[PipelineModel, int]:
     """Boosted trees with early stopping on the validation loss.
 
     Tree m is grown with seed + m on the residuals of trees 0..m-1, so a model of
@@ -188,7 +190,8 @@ def train_ranker(train_matrix: DataFrame, valid_matrix: DataFrame, max_trees: in
     """
     train_matrix = train_matrix.checkpoint(eager=True)
     valid_matrix = valid_matrix.checkpoint(eager=True)
-    budget = min(first_round, max_trees)
+    # patience + 1 trees are enough to see the rule fire when the first tree is best.
+    budget = min(first_round or patience + 1, max_trees)
     while True:
         model = fit_ranker(train_matrix, budget, seed)
         losses = iteration_losses(model, valid_matrix)
