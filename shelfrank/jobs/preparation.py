@@ -132,8 +132,11 @@ def export_feature_store(spark: SparkSession, data_dir: str, out_dir: str | None
 
 # -- approximate variants for very large inputs ---------------------------------
 
-def approx_dataset_profile(spark: SparkSession, data_dir: str, rsd: float = 0.005) -> DataFrame:
-    """Exact counts and HyperLogLog++ distinct estimates in one pass."""
+def approx_dataset_profile(spark: SparkSession, data_dir: str, rsd: float = 0.007) -> DataFrame:
+    """Exact counts and HyperLogLog++ distinct estimates in one pass.
+
+    rsd 0.007 gives 2^15 registers, a standard error near 0.6%, so the 2% bound is
+    about 3.5 standard errors."""
     reviews = Pipeline(spark, data_dir).labelled
     return reviews.agg(
         F.count(F.lit(1)).alias("n_reviews"),

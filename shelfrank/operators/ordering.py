@@ -5,6 +5,9 @@
 rows, number them inside each partition, freeze that layout with a reliable
 checkpoint, and add each partition's offset (one small number per partition).
 Dense ids, running sums for ROC AUC and exact order statistics all build on it.
+
+Inputs proven small by a count (at most ``SMALL_ROWS`` rows, such as category
+dictionaries) skip the range partitioning and are numbered in one bounded task.
 """
 
 from __future__ import annotations
@@ -13,12 +16,14 @@ import math
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfrank.workspace import checkpoint_root
 
+SMALL_ROWS = 100_000
+
 
 def _num_partitions(df: DataFrame, num_partitions: int | None) -> int:
     if num_partitions:
@@ -64,6 +69,11 @@ def with_running_sum(
     The weight column must be integral.
     """
     spark = df.sparkSession
+    weight = F.lit(1).cast("bigint") if weight_col is None else F.col(weight_col).cast("bigint")
+    if df.count() <= SMALL_ROWS:
+        # Proven small: one task numbers all rows.
+        before = Window.orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
+        return df.withColumn(out_col, F.coalesce(F.sum(weight).over(before), F.lit(0).cast("bigint")))
     checkpoint_root(spark)
     n = _num_partitions(df, num_partitions)
     ranged = df.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols)
@@ -80,7 +90,6 @@ def with_running_sum(
         offsets.append(acc)
         acc += by_pid.get(pid, 0)
     offset = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]), F.col("_sr_pid") + 1)
-    weight = F.lit(1).cast("bigint") if weight_col is None else F.col(weight_col).cast("bigint")
     return local.withColumn(out_col, offset + F.col("_sr_cum") - weight).drop("_sr_pid", "_sr_cum")
 
 
