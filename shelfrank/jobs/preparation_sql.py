@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the preparation and feature jobs.
+"""DuckDB SQL stating what the preparation and feature jobs return, used to check them.
 
 Each constant is a single SELECT over the delivered tables registered as views
 under their names (``review_log``, ``product_catalogue``). They state what the

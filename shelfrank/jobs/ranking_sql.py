@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the ranking-feature and baseline jobs."""
+"""DuckDB SQL stating what the ranking-feature and baseline jobs return, used to check them."""
 
 from shelfrank.jobs.preparation_sql import FEATURE_CTES
 

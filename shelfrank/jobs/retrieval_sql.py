@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the retrieval jobs."""
+"""DuckDB SQL stating what the retrieval jobs return, used to check them."""
 
 from shelfrank.jobs.preparation_sql import PREPARED_CTES
 

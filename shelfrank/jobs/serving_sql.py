@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the request jobs."""
+"""DuckDB SQL stating what the request jobs return, used to check them."""
 
 from shelfrank.jobs.preparation_sql import FEATURE_CTES
 

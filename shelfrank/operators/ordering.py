@@ -70,11 +70,13 @@ def with_running_sum(
     """
     spark = df.sparkSession
     weight = F.lit(1).cast("bigint") if weight_col is None else F.col(weight_col).cast("bigint")
+    checkpoint_root(spark)
     if df.count() <= SMALL_ROWS:
-        # Proven small: one task numbers all rows.
+        # Proven small: one task numbers all rows; the result is frozen like the
+        # partitioned path's, so later uses read it instead of recomputing.
         before = Window.orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
-        return df.withColumn(out_col, F.coalesce(F.sum(weight).over(before), F.lit(0).cast("bigint")))
-    checkpoint_root(spark)
+        numbered = df.withColumn(out_col, F.coalesce(F.sum(weight).over(before), F.lit(0).cast("bigint")))
+        return numbered.checkpoint(eager=True)
     n = _num_partitions(df, num_partitions)
     ranged = df.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols)
     schema = T.StructType(
@@ -126,9 +128,16 @@ def exact_quantiles(df: DataFrame, col: str, qs: list[float]) -> tuple[list[floa
 
     Returns the quantiles (None when there are no values) and the value count.
     """
-    n = df.where(F.col(col).isNotNull()).count()
+    values = df.where(F.col(col).isNotNull())
+    stats = values.agg(F.count(F.lit(1)).alias("n"), F.count_distinct(col).alias("d")).collect()[0]
+    n = stats["n"]
     if n == 0:
         return [None for _ in qs], 0
+    if stats["d"] <= SMALL_ROWS:
+        # Few distinct values (a proven bound): Spark's exact percentile keeps one
+        # count per distinct value and interpolates at q * (n - 1) the same way.
+        row = values.agg(F.percentile(F.col(col).cast("double"), [float(q) for q in qs]).alias("p")).collect()[0]
+        return [float(x) for x in row["p"]], n
     positions = [q * (n - 1) for q in qs]
     ranks = []
     for h in positions:

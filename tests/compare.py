@@ -1,4 +1,4 @@
-"""Comparison of a Spark result with reference SQL run by DuckDB."""
+"""Comparison of a Spark result with the rows of a DuckDB SQL statement."""
 
 from __future__ import annotations
 

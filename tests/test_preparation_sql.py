@@ -1,4 +1,4 @@
-"""Preparation and feature jobs against their reference SQL at scale 0.01."""
+"""Preparation and feature jobs against their SQL statements at scale 0.01."""
 
 import pytest
 
@@ -36,5 +36,5 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,query", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf001, name, query):
+def test_matches_sql_statement(spark, sf001, name, query):
     assert_same(getattr(jobs, name)(spark, sf001), query, sf001)
