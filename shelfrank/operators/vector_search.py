@@ -25,6 +25,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shelfrank.operators.partitioning import spread
+
 DEFAULT_BROADCAST_BYTES = 128 * 1024 * 1024
 DEFAULT_BLOCK_ROWS = 2048
 
@@ -126,7 +128,7 @@ def broadcast_topk(
                                   ("score", pa.float64())]),
             )
 
-    return queries.select(query_col, vector_col).mapInArrow(run, schema)
+    return spread(queries.select(query_col, vector_col)).mapInArrow(run, schema)
 
 
 def blocked_topk(
@@ -251,7 +253,7 @@ def nearest_cells(
                 schema=out_schema,
             )
 
-    return vectors.select(id_col, vector_col).mapInArrow(run, schema)
+    return spread(vectors.select(id_col, vector_col)).mapInArrow(run, schema)
 
 
 def block_count(n: int, block_rows: int = DEFAULT_BLOCK_ROWS) -> int:

@@ -15,6 +15,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfrank.operators.partitioning import spread
 from shelfrank.operators.sampling import rejection_sample
 from shelfrank.plans.features import USER_FEATURES
 
@@ -188,7 +189,7 @@ def train_ranker(train_matrix: DataFrame, valid_matrix: DataFrame, max_trees: in
     m trees is the prefix of any longer run; rounds double the tree budget until
     the patience rule fires, then the best prefix is refitted.
     """
-    train_matrix = train_matrix.checkpoint(eager=True)
+    train_matrix = spread(train_matrix.checkpoint(eager=True))
     valid_matrix = valid_matrix.checkpoint(eager=True)
     # patience + 1 trees are enough to see the rule fire when the first tree is best.
     budget = min(first_round or patience + 1, max_trees)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -12,6 +10,7 @@ from pyspark.sql import types as T
 
 from shelfrank.functions import vectors as vec
 from shelfrank.operators.ordering import with_dense_index
+from shelfrank.operators.partitioning import spread
 from shelfrank.operators.vector_search import blocked_topk, nearest_cells, topk
 
 EXACT_LIMIT = 100_000
@@ -77,8 +76,11 @@ def train_centroids(items: DataFrame, n_cells: int = N_CELLS, seed: int = 42, ma
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
 
-    data = items.select(array_to_vector("vector").alias("features"))
-    model = KMeans(k=n_cells, distanceMeasure="cosine", seed=seed, maxIter=max_iter).fit(data)
+    data = spread(items.select(array_to_vector("vector").alias("features"))).cache()
+    try:
+        model = KMeans(k=n_cells, distanceMeasure="cosine", seed=seed, maxIter=max_iter).fit(data)
+    finally:
+        data.unpersist()
     return np.asarray(model.clusterCenters(), dtype="float64")
 
 
@@ -187,7 +189,3 @@ def infonce_batches(test_rows: DataFrame, users: DataFrame, items: DataFrame,
 
 def index_cells_needed(n_items: int, exact_limit: int = EXACT_LIMIT) -> bool:
     return n_items > exact_limit
-
-
-def probe_count(n_cells: int, fraction: float) -> int:
-    return max(1, math.ceil(n_cells * fraction))
