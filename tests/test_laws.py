@@ -164,3 +164,20 @@ def test_running_sum_paths_agree(spark):
         expected[k] = acc
         acc += w
     assert small == expected == large
+
+
+def test_tower_vectors_reload_identically(spark, sf0001, tmp_path):
+    from shelfrank.jobs.tower_training import TowerTrainer, load_towers
+
+    trainer = TowerTrainer(spark, sf0001, max_epochs=2, model_dir=str(tmp_path / "towers"))
+    history = trainer.fit().collect()
+    assert sum(r.kept for r in history) == 1
+    flat, user_emb, item_emb = load_towers(spark, trainer.model_dir)
+    again = {(r.side, r.id): r.vector for r in trainer.vectors(flat, user_emb, item_emb).collect()}
+    from shelfrank.workspace import VersionedTables
+
+    saved = {(r.side, r.id): r.vector for r in VersionedTables(spark, trainer.model_dir).read("vectors").collect()}
+    assert again == saved
+    norms = [float(np.linalg.norm(np.asarray(v, dtype="float64"))) for v in saved.values()]
+    assert all(abs(n - 1.0) < 1e-5 for n in norms)
+    assert all(len(v) == 64 for v in saved.values())
