@@ -153,8 +153,6 @@ def gbt(max_iter: int, seed: int = SEED) -> GBTClassifier:
         minInstancesPerNode=20,
         featureSubsetStrategy="0.8",
         seed=seed,
-        cacheNodeIds=True,
-        maxMemoryInMB=512,
     )
 
 
