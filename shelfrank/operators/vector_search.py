@@ -16,8 +16,6 @@ Ties are broken by item id ascending, so results are deterministic and exact.
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -254,7 +252,3 @@ def nearest_cells(
             )
 
     return spread(vectors.select(id_col, vector_col)).mapInArrow(run, schema)
-
-
-def block_count(n: int, block_rows: int = DEFAULT_BLOCK_ROWS) -> int:
-    return max(1, math.ceil(n / block_rows))
