@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.llm.text import ALPHANUMERIC, mix, word_hashes
+from shelfrank.llm.text import ALPHANUMERIC, mix, sliced, word_hashes
 from shelfrank.workspace import checkpoint_root
 
 #: One edit is allowed for this many words of an item.
@@ -175,7 +175,7 @@ def edits_inside(item: np.ndarray, words: np.ndarray) -> tuple[int, int]:
 def _find(shared):
     def run(batches):
         items: Items = shared.value
-        for batch in batches:
+        for batch in sliced(batches, size=1 << 24):
             words, offsets = word_hashes(batch.column("text"), ALPHANUMERIC)
             rows = []
             if items.texts and len(words):

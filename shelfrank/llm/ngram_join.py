@@ -20,6 +20,7 @@ never a link. Lists of frequent shingles are split over tasks.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.llm.components import connected_components
 from shelfrank.llm.joins import near
-from shelfrank.llm.text import lists, shingle_hashes, word_hashes
+from shelfrank.llm.text import lists, shingle_hashes, sliced, word_hashes
 from shelfrank.workspace import checkpoint_root
 
 #: A shingle counts as frequent when at least this share of documents holds it. With s
@@ -39,8 +40,9 @@ LIST_PART = 4096
 PARTS = 16
 
 
-def _sets(batch: pa.RecordBatch):
-    return shingle_hashes(*word_hashes(batch.column("text")))
+def _sets(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+    for part in sliced([batch]):
+        yield from shingle_hashes(*word_hashes(part.column("text")))
 
 
 def _summaries(batches):
@@ -76,7 +78,7 @@ def _prefixes(frequent, percent: int):
 
     def run(batches):
         known, counts = (np.frombuffer(b, np.uint64 if i == 0 else np.int64) for i, b in enumerate(frequent.value))
-        for batch in batches:
+        for batch in sliced(batches):
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
             out = [[], [], [], [], []]
             for doc_id, s in zip(ids, _sets(batch)):
@@ -107,7 +109,7 @@ def _prefixes(frequent, percent: int):
 
 
 def _hash_sets(batches):
-    for batch in batches:
+    for batch in sliced(batches):
         sets = [s.tobytes() for s in _sets(batch)]
         yield pa.RecordBatch.from_arrays(
             [*(batch.column(c) for c in batch.schema.names if c != "text"), pa.array(sets, pa.binary())],

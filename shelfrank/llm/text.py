@@ -81,6 +81,17 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def sliced(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``size`` bytes of text, which bounds what a task holds."""
+    for batch in batches:
+        offsets = text_bytes(batch.column(column))[1]
+        first = 0
+        while first < batch.num_rows:
+            last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + size, "right")) - 1)
+            yield batch.slice(first, last - first)
+            first = last
+
+
 def _pieces(is_word: np.ndarray, edges: np.ndarray) -> Iterator[tuple[int, int]]:
     """Ranges of about CHUNK_BYTES that cut no word."""
     at, total = 0, len(is_word)

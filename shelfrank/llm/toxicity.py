@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.llm.text import ALPHANUMERIC, word_hashes
+from shelfrank.llm.text import ALPHANUMERIC, sliced, word_hashes
 from shelfrank.workspace import checkpoint_root
 
 #: Labelled documents that the classifier is fitted on, calibration included.
@@ -101,7 +101,7 @@ def _buckets(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _hashed(batches):
-    for batch in batches:
+    for batch in sliced(batches):
         words, offsets = _buckets(batch.column("text"))
         packed = [words[lo:hi].tobytes() for lo, hi in zip(offsets[:-1], offsets[1:])]
         yield pa.RecordBatch.from_arrays(
@@ -220,7 +220,7 @@ def _scores(shared):
     def run(batches):
         model = shared.value
         rows = model.rows()
-        for batch in batches:
+        for batch in sliced(batches):
             words, offsets = _buckets(batch.column("text"))
             words = rows[words]
             scores = [model.score(words[lo:hi]) for lo, hi in zip(offsets[:-1], offsets[1:])]
