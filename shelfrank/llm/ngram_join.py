@@ -248,12 +248,22 @@ def similar_documents(documents: DataFrame, percent: int = 75) -> DataFrame:
     x = lists_.where("c <> most").select("shingle", *(F.col(k).alias(f"{k}_x") for k in ("position", "n", "doc_id", "c")))
     n, m = F.col("n_x"), F.col("n")
     rest = F.least(n - F.col("position_x"), m - F.col("position"))
+    # Beyond the shared prefix shingles, two sets have in common at most one set's other shingles.
+    others = F.ceil(F.greatest(n, m) * percent / 100) - 1
     across = (
         x.join(lists_, "shingle")
         .where("c_x <> c and (c = most or doc_id_x < doc_id)")
-        .where((F.least(n, m) * 100 >= F.greatest(n, m) * percent) & (rest >= _required(n, m, percent)))
-        .select(F.least("doc_id_x", "doc_id").alias("a"), F.greatest("doc_id_x", "doc_id").alias("b"))
-        .distinct()
+        .where(F.least(n, m) * 100 >= F.greatest(n, m) * percent)
+        .select(
+            F.least("doc_id_x", "doc_id").alias("a"),
+            F.greatest("doc_id_x", "doc_id").alias("b"),
+            (rest >= _required(n, m, percent)).alias("reachable"),
+            F.ceil(_required(n, m, percent) - others).alias("needed"),
+        )
+        .groupBy("a", "b")
+        .agg(F.count(F.lit(1)).alias("shared"), F.max("needed").alias("needed"), F.max("reachable").alias("reachable"))
+        .where("reachable and shared >= needed")
+        .select("a", "b")
     )
     before = tried.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     across = _filtered(across.join(before, ["a", "b"], "left_anti"), sets, percent).checkpoint()
