@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.llm import decontaminate, mixing, ngram_join, token_files, toxicity
+from shelfrank.llm import decontaminate, katz, license_scan, mixing, ngram_join, token_files, toxicity, vector_groups
 from shelfrank.sources.tables import table_path
 from shelfrank.workspace import fresh_dir
 
@@ -72,3 +72,24 @@ def write_and_read_tokens(spark: SparkSession, documents: DataFrame, tokenizer_f
 def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document into token files; one row per document as read back from them."""
     return write_and_read_tokens(spark, _read(spark, data_dir, "documents"))
+
+
+def scan_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence labels, places of the plain licence phrases and a score for every document."""
+    return license_scan.license_summary(_read(spark, data_dir, "documents"))
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the vectors of one label that have a cosine of 0.93 or more."""
+    return vector_groups.similar_vectors(_read(spark, data_dir, "embeddings"))
+
+
+def score_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a language model counted on six sevenths of them."""
+    documents = _read(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    model = katz.fit(documents.where(~held_out))
+    return katz.score(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score",
+    )

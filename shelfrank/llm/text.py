@@ -146,6 +146,19 @@ def word_hashes(
     return (mix(hashes), np.searchsorted(starts, offsets), *([mix(stems)] if stem_bytes else []))
 
 
+def word_counts(column: pa.Array, members: np.ndarray = NOT_SPACE) -> np.ndarray:
+    """Number of words in each text."""
+    data, offsets = text_bytes(column)
+    if len(data) == 0:
+        return np.zeros(len(offsets) - 1, np.int64)
+    is_word = members[data]
+    starts = is_word.copy()
+    starts[1:] &= ~is_word[:-1]
+    edges = offsets[offsets < len(data)]
+    starts[edges] = is_word[edges]
+    return np.diff(np.searchsorted(np.flatnonzero(starts), offsets))
+
+
 def shingle_hashes(words: np.ndarray, offsets: np.ndarray, size: int = SHINGLE_WORDS) -> Iterator[np.ndarray]:
     """Sorted distinct shingle hashes of each text.
 
