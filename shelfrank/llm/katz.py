@@ -64,7 +64,7 @@ def _pair_keys(tokens: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.n
 
 def _counted(column: str, keys):
     def run(batches):
-        for batch in sliced(batches, size=1 << 24):
+        for batch in sliced(batches, size=1 << 23):
             found, n = np.unique(keys(_tokens(batch.column("text"))[0]), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], [column, "n"])
 

@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 1 << 21
+CHUNK_BYTES = 1 << 19
 SHINGLE_WORDS = 5
 
 _BASE = np.uint64(0x9E3779B97F4A7C13)
@@ -90,6 +90,8 @@ def sliced(batches: Iterator[pa.RecordBatch], column: str = "text", size: int =
             last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + size, "right")) - 1)
             yield batch.slice(first, last - first)
             first = last
+        # Python workers are kept between stages; what Arrow has freed should go back.
+        pa.default_memory_pool().release_unused()
 
 
 def _pieces(is_word: np.ndarray, edges: np.ndarray) -> Iterator[tuple[int, int]]:

@@ -23,8 +23,10 @@ import pyarrow.fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfrank.llm.text import sliced
+
 #: Words whose ids a task remembers before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 NO_ID = -(1 << 63)
 
 
@@ -66,7 +68,7 @@ class TextEncoder:
         return [np.array(e.ids, self.dtype).tobytes() for e in encoded]
 
 
-def _pieces(column: pa.Array, size: int = 1 << 21) -> Iterator[tuple[int, list[bytes]]]:
+def _pieces(column: pa.Array, size: int = 1 << 20) -> Iterator[tuple[int, list[bytes]]]:
     """The texts of a column as bytes, in groups of about ``size`` bytes."""
     group, held, first = [], 0, 0
     for i, text in enumerate(column):
@@ -93,7 +95,7 @@ def _write_shard(folder: str, tokenizer, end_id: int | None, by_word: bool):
         store, path = _place(folder)
         ids, lengths = [], []
         with store.open_output_stream(f"{path}/{name}.tokens") as out:
-            for batch in batches:
+            for batch in sliced(batches):
                 ids.append(batch.column("doc_id").fill_null(NO_ID).to_numpy())
                 for _, texts in _pieces(batch.column("text")):
                     for encoded in encoder.encode(texts):
