@@ -14,7 +14,10 @@ data set, though files of abandoned attempts may stay beside it.
 from __future__ import annotations
 
 import json
+import os
 import zlib
+from array import array
+from collections import ChainMap
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,8 +28,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.llm.text import sliced
 
-#: Words whose ids a task remembers before it starts afresh.
-REMEMBERED = 200_000
+#: Words whose ids a Python worker remembers. The first ones met stay; they hold the frequent words.
+REMEMBERED = 800_000
+PUNCTUATION = b".,;:!?&%$*#"
 NO_ID = -(1 << 63)
 
 
@@ -37,10 +41,10 @@ def _place(folder: str) -> tuple[pyarrow.fs.FileSystem, str]:
 
 
 class WordEncoder:
-    """Encodes texts by their white-space separated words, each distinct word once.
+    """Encodes texts by their words, each distinct word once.
 
-    Right for tokenizers that drop white space and split at it: there, the ids of a text
-    are those of its words one after the other.
+    Right for tokenizers that ignore case, drop white space, and split at it and before
+    punctuation: there, the ids of a text are those of its parts one after the other.
     """
 
     def __init__(self, tokenizer, dtype):
@@ -48,13 +52,17 @@ class WordEncoder:
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         split = [t.split() for t in texts]
-        new = list(set().union(*split).difference(self.known))
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known.clear()
-            new = list(set().union(*split))
+        words = list(set().union(*split))
+        stems = [w.lower().rstrip(PUNCTUATION) for w in words]
+        tails = [w[len(s) :] for w, s in zip(words, stems)]
+        new = list({*stems, *tails}.difference(self.known))
         encoded = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        self.known.update((w, np.array(e.ids, self.dtype).tobytes()) for w, e in zip(new, encoded))
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        ids = {w: array(self.dtype.char, e.ids).tobytes() for w, e in zip(new, encoded)}
+        if len(self.known) < REMEMBERED:
+            self.known.update(ids)
+        parts = ChainMap(ids, self.known) if len(self.known) >= REMEMBERED else self.known
+        found = {w: parts[s] + parts[t] for w, s, t in zip(words, stems, tails)}
+        return [b"".join(map(found.__getitem__, text)) for text in split]
 
 
 class TextEncoder:
@@ -68,7 +76,7 @@ class TextEncoder:
         return [np.array(e.ids, self.dtype).tobytes() for e in encoded]
 
 
-def _pieces(column: pa.Array, size: int = 1 << 20) -> Iterator[tuple[int, list[bytes]]]:
+def _pieces(column: pa.Array, size: int = 1 << 22) -> Iterator[tuple[int, list[bytes]]]:
     """The texts of a column as bytes, in groups of about ``size`` bytes."""
     group, held, first = [], 0, 0
     for i, text in enumerate(column):
@@ -82,13 +90,20 @@ def _pieces(column: pa.Array, size: int = 1 << 20) -> Iterator[tuple[int, list[b
         yield first, group
 
 
+_ENCODERS: dict[tuple, object] = {}
+
+
 def _write_shard(folder: str, tokenizer, end_id: int | None, by_word: bool):
     def run(batches):
+        # Spark already runs a task per core.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         model = Tokenizer.from_str(tokenizer.value)
         dtype = np.dtype("<u2" if max(model.get_vocab_size(), (end_id or 0) + 1) <= 1 << 16 else "<u4")
-        encoder = (WordEncoder if by_word else TextEncoder)(model, dtype)
+        kind = WordEncoder if by_word else TextEncoder
+        # A worker serves many tasks: keep what it has learned about this tokenizer.
+        encoder = _ENCODERS.setdefault((hash(tokenizer.value), kind), kind(model, dtype))
         end = b"" if end_id is None else np.array([end_id], dtype).tobytes()
         task = TaskContext.get()
         name = f"shard-{task.partitionId():06d}-{task.taskAttemptId()}"
