@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.llm import decontaminate, katz, license_scan, mixing, ngram_join, token_files, toxicity, vector_groups
+from shelfrank.llm import decontaminate, katz, license_scan, line_dedup, mixing, ngram_join, token_files, toxicity, vector_groups
 from shelfrank.sources.tables import table_path
 from shelfrank.workspace import fresh_dir
 
@@ -93,3 +93,8 @@ def score_language(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
         F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score",
     )
+
+
+def find_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of every document that an earlier line repeats with up to two edits."""
+    return line_dedup.repeated_lines(_read(spark, data_dir, "documents"))

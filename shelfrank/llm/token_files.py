@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfrank.llm.text import sliced
 
 #: Words whose ids a Python worker remembers. The first ones met stay; they hold the frequent words.
-REMEMBERED = 800_000
+REMEMBERED = 1_500_000
 PUNCTUATION = b".,;:!?&%$*#"
 NO_ID = -(1 << 63)
 
@@ -50,10 +50,18 @@ class WordEncoder:
     def __init__(self, tokenizer, dtype):
         self.tokenizer, self.dtype, self.known = tokenizer, dtype, {}
 
+    @staticmethod
+    def stem(word: bytes) -> bytes:
+        """The word without punctuation after its last letter or digit; words with markup stay as they are."""
+        if b"<" in word:
+            return word
+        stem = word.lower().rstrip(PUNCTUATION)
+        return stem if stem[-1:].isalnum() or stem.decode()[-1:].isalnum() else word
+
     def encode(self, texts: list[bytes]) -> list[bytes]:
         split = [t.split() for t in texts]
         words = list(set().union(*split))
-        stems = [w.lower().rstrip(PUNCTUATION) for w in words]
+        stems = [self.stem(w) for w in words]
         tails = [w[len(s) :] for w, s in zip(words, stems)]
         new = list({*stems, *tails}.difference(self.known))
         encoded = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
