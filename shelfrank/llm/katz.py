@@ -26,7 +26,7 @@ from shelfrank.workspace import checkpoint_root, fresh_dir
 SHARE = 1e-5
 #: Pairs seen more often are not discounted.
 RELIABLE = 5
-BLOCK_DOCUMENTS = 4096
+BLOCK_DOCUMENTS = 8192
 PARTITIONS = 16
 END = np.uint64(1)
 
@@ -138,8 +138,10 @@ def fit(documents: DataFrame) -> KatzModel:
     spent = pairs.groupBy("context").agg(F.sum("p").alias("p"), F.sum("lower").alias("lower")).toPandas()
     backoff = np.zeros(len(common))
     backoff[spent["context"].to_numpy(int)] = np.log10((1 - spent["p"]) / (1 - spent["lower"]))
-    key = F.xxhash64("context", "word")
-    pairs.select(key.alias("key"), F.log10("p").alias("value"), F.pmod(key, F.lit(PARTITIONS)).alias("part")).write.partitionBy(
+    key = F.shiftleft("context", 32).bitwiseOR(F.col("word"))
+    # Single precision is ample for a logarithm, and its zero bits compress well.
+    value = F.log10("p").cast("float").cast("double")
+    pairs.select(key.alias("key"), value.alias("value"), F.pmod(F.xxhash64(key), F.lit(PARTITIONS)).alias("part")).write.partitionBy(
         "part"
     ).parquet(f"{folder}/order=2")
     return KatzModel(folder, total, int(distinct), common, backoff)
@@ -213,11 +215,9 @@ def score(documents: DataFrame, model: KatzModel) -> DataFrame:
     shared = spark.sparkContext.broadcast(model)
     texts = documents.select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).alias("block"))
     asked = texts.groupBy("block").applyInArrow(_asked(shared), "block long, ask long, is_pair boolean")
-    pair_key = F.xxhash64(F.shiftright("ask", 32), F.col("ask").bitwiseAND((1 << 32) - 1))
-    asked = asked.select("block", "ask", "is_pair", F.when(F.col("is_pair"), pair_key).otherwise(F.col("ask")).alias("key"))
     tables = spark.read.schema("key long, value double, order int, part int").parquet(model.folder)
     tables = tables.select("key", "value", (F.col("order") == 2).alias("is_pair"))
-    answers = asked.join(tables, ["key", "is_pair"]).select("block", "ask", "is_pair", "value")
+    answers = asked.join(tables.withColumnRenamed("key", "ask"), ["ask", "is_pair"]).select("block", "ask", "is_pair", "value")
     return texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
         _answered(shared), "doc_id long, n_tokens long, n_known long, base_score double, score double"
     )
