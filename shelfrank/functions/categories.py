@@ -10,12 +10,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shelfrank.functions.json_text import parse_whole
+
 UNKNOWN = "Unknown"
 
 
 def leaf_category(raw: Column) -> Column:
     """Leaf category name from the JSON text of the raw category field."""
-    elements = F.try_variant_get(F.try_parse_json(raw), "$", "array<variant>")
+    elements = F.try_variant_get(parse_whole(raw), "$", "array<variant>")
     flattened = F.flatten(
         F.transform(
             elements,

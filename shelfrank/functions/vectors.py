@@ -19,7 +19,8 @@ def norm(vec: Column) -> Column:
 
 
 def has_non_finite(vec: Column) -> Column:
-    return F.exists(vec, lambda x: F.isnan(x) | (F.abs(x.cast("double")) == F.lit(float("inf"))))
+    """Whether an element is null, NaN or infinite."""
+    return F.exists(vec, lambda x: x.isNull() | F.isnan(x) | (F.abs(x.cast("double")) == F.lit(float("inf"))))
 
 
 def invalid_reason(vec: Column, dimension: int = DIMENSION) -> Column:
@@ -36,12 +37,3 @@ def normalized(vec: Column, vec_norm: Column) -> Column:
     """Elements divided by max(norm, 1e-12), as doubles, order kept."""
     denom = F.greatest(vec_norm, F.lit(MIN_NORM))
     return F.transform(vec, lambda x: x.cast("double") / denom)
-
-
-def dot(a: Column, b: Column) -> Column:
-    """Inner product of two equal-length arrays, as a double."""
-    return F.aggregate(
-        F.zip_with(a, b, lambda x, y: x.cast("double") * y.cast("double")),
-        F.lit(0.0).cast("double"),
-        lambda acc, x: acc + x,
-    )

@@ -44,8 +44,24 @@ def label_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def dense_id_maps(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Pipeline(spark, data_dir).ids.as_table()
+def _published(
+    spark: SparkSession, job: str, data_dir: str, out_dir: str | None, staged: dict[str, DataFrame]
+) -> VersionedTables:
+    """Write tables and publish them together, replacing the versions before."""
+    tables = VersionedTables(spark, out_dir or job_root(spark, job, data_dir))
+    run_id = new_run_id()
+    for name, df in staged.items():
+        tables.stage(name, df, run_id)
+    tables.commit(list(staged), run_id)
+    return tables
+
+
+def dense_id_maps(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Number users and items; write user_id_map and item_id_map; return both as one table."""
+    ids = Pipeline(spark, data_dir).ids
+    maps = {"user_id_map": ids.users, "item_id_map": ids.items}
+    tables = _published(spark, "dense_id_maps", data_dir, out_dir, maps)
+    return prep.IdMaps(*(tables.read(name) for name in maps)).as_table()
 
 
 def enrich_with_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,8 +105,10 @@ def impute_user_price(spark: SparkSession, data_dir: str) -> DataFrame:
     return feat.impute_user_price(Pipeline(spark, data_dir).user_stats)
 
 
-def build_user_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Pipeline(spark, data_dir).user_features
+def build_user_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Compute the user features, write the user_features table and return it."""
+    features = {"user_features": Pipeline(spark, data_dir).user_features}
+    return _published(spark, "build_user_features", data_dir, out_dir, features).read("user_features")
 
 
 def item_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,8 +127,10 @@ def item_price_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     return feat.item_price_tiers(Pipeline(spark, data_dir).item_stats)
 
 
-def build_item_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Pipeline(spark, data_dir).item_features
+def build_item_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Compute the item features, write the item_features table and return it."""
+    features = {"item_features": Pipeline(spark, data_dir).item_features}
+    return _published(spark, "build_item_features", data_dir, out_dir, features).read("item_features")
 
 
 def popular_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,14 +205,8 @@ def _prepared_tables(p: Pipeline) -> dict[str, DataFrame]:
 
 def prepare_interactions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Label, number, join and split; write the prepared tables; return interactions."""
-    p = Pipeline(spark, data_dir)
-    tables = VersionedTables(spark, out_dir or job_root(spark, "prepare_interactions", data_dir))
-    run_id = new_run_id()
-    staged = _prepared_tables(p)
-    for name, df in staged.items():
-        tables.stage(name, df, run_id)
-    tables.commit(list(staged), run_id)
-    return tables.read("interactions")
+    staged = _prepared_tables(Pipeline(spark, data_dir))
+    return _published(spark, "prepare_interactions", data_dir, out_dir, staged).read("interactions")
 
 
 def run_data_preparation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

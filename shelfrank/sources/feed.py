@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import ast
 import json
+import math
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -20,6 +21,7 @@ from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from shelfrank.functions.categories import leaf_category
+from shelfrank.functions.json_text import parse_whole
 from shelfrank.functions.prices import parse_price
 
 FALLBACK_TYPE = T.StructType(
@@ -40,6 +42,8 @@ def _jsonable(value):
         return value.decode("latin-1")
     if isinstance(value, complex):
         return str(value)
+    if isinstance(value, float) and not math.isfinite(value):
+        return None
     return value
 
 
@@ -48,7 +52,7 @@ def classify_text(text: str) -> tuple[str, int | None, str | None]:
     try:
         value = json.loads(text)
         if isinstance(value, dict):
-            return "json", len(value), json.dumps(value, ensure_ascii=False)
+            return "json", len(value), json.dumps(_jsonable(value))
         return "rejected", None, None
     except (ValueError, RecursionError):
         pass
@@ -57,7 +61,7 @@ def classify_text(text: str) -> tuple[str, int | None, str | None]:
     except (ValueError, SyntaxError, TypeError, MemoryError, RecursionError):
         return "rejected", None, None
     if isinstance(value, dict):
-        return "literal", len(value), json.dumps(_jsonable(value), ensure_ascii=False, default=str)
+        return "literal", len(value), json.dumps(_jsonable(value), default=str)
     return "rejected", None, None
 
 
@@ -80,12 +84,13 @@ def classify_feed_lines(raw: DataFrame) -> DataFrame:
     """
     text = trimmed(F.col("line"))
     staged = raw.withColumn("_text", text).withColumn(
-        "_kind", F.schema_of_variant(F.try_parse_json(F.col("_text")))
+        "_kind", F.schema_of_variant(parse_whole(F.col("_text")))
     )
     is_blank = F.col("_text") == ""
     is_object = F.coalesce(F.col("_kind").startswith("OBJECT"), F.lit(False))
     needs_fallback = ~is_blank & ~is_object
-    fb = F.when(needs_fallback, _fallback(F.col("_text")))
+    # Lines that need no fallback reach Python as nulls.
+    fb = _fallback(F.when(needs_fallback, F.col("_text")))
     staged = staged.withColumn("_fb", fb)
     status = (
         F.when(is_blank, F.lit("blank"))

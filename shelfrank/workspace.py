@@ -13,6 +13,7 @@ import hashlib
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,6 +41,11 @@ def job_root(spark: SparkSession, job: str, data_dir: str) -> str:
     return f"{checkpoint_root(spark)}/shelfrank/{job}/{digest}"
 
 
+def is_missing_path(error: AnalysisException) -> bool:
+    """Whether a read failed because nothing was written there yet, not for another reason."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
 def new_run_id() -> str:
     return time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + "-" + uuid.uuid4().hex[:10]
 
@@ -92,8 +98,10 @@ class VersionedTables:
             commits = self.spark.read.schema(
                 "table string, run_id string, committed_at double"
             ).json(self._commits_path())
-        except Exception:
-            return None
+        except AnalysisException as error:
+            if is_missing_path(error):
+                return None
+            raise
         row = (
             commits.where(F.col("table") == name)
             .orderBy(F.col("committed_at").desc(), F.col("run_id").desc())

@@ -104,3 +104,38 @@ def test_feed_jobs_match_python(spark, data_root, scale):
     assert len(got_meta) == len(expected_meta)
     for g, e in zip(got_meta, expected_meta):
         assert all(_close(a, b) for a, b in zip(g, e)), (g, e)
+
+
+def test_odd_lines_never_stop_the_job(spark):
+    """Made-up broken lines: trailing text, two objects, non-finite numbers, lone surrogates."""
+    from shelfrank.sources.feed import classify_feed_lines, review_rows
+
+    lines = {
+        '{"asin": "a"} garbage': "rejected",
+        '{"asin": "a"} {"asin": "b"}': "rejected",
+        '{"asin": "a"}}': "rejected",
+        '{"asin": "a"}] x': "rejected",
+        '{"asin": "n", "overall": NaN}': "json",
+        '{"asin": "s", "reviewText": "\\ud83d"}': "json",
+        "{'asin': 'i', 'overall': 1e999}": "literal",
+        "{'asin': 'l', 'reviewText': '\\ud83d'}": "literal",
+        "[1]": "rejected",
+    }
+    rows = [("reviews", "f", i, line) for i, line in enumerate(lines)]
+    classified = classify_feed_lines(spark.createDataFrame(rows, "feed string, src_file string, line_no long, line string"))
+    assert {r["line"]: r["status"] for r in classified.collect()} == lines
+    assert {r["asin"] for r in review_rows(classified).collect()} == {"n", "s", "i", "l"}
+
+
+def test_leaf_category_needs_a_whole_value(spark):
+    from shelfrank.functions.categories import leaf_category
+
+    rows = spark.createDataFrame([('["a"] x',), ('["a"]',), ('[["a", "b"]]',)], "raw string")
+    assert [r[0] for r in rows.select(leaf_category(rows.raw)).collect()] == ["Unknown", "a", "b"]
+
+
+def test_null_element_makes_a_vector_invalid(spark):
+    from shelfrank.functions.vectors import invalid_reason
+
+    row = spark.sql("select array(1.0d, null) as v")
+    assert row.select(invalid_reason(row.v, 2)).first()[0] == "non_finite"
