@@ -3,7 +3,8 @@
 A line is cut into one segment more than the edits allowed, so a similar line holds one
 segment unchanged near its place. Every distinct line lists its segments, and looks up those
 substrings of itself that a line of about its length could have as a segment there. Lines
-that meet this way are compared by bit-parallel edit distance. Equal lines are one line
+that meet this way and whose letter pairs differ little are compared by bit-parallel edit
+distance. Equal lines are one line
 from the start, so frequent lines cost no more than others.
 """
 
@@ -12,6 +13,7 @@ from __future__ import annotations
 import hashlib
 import zlib
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,20 +38,39 @@ def _segments(length: int) -> list[tuple[int, int]]:
     return list(zip(cuts, cuts[1:]))
 
 
-def signatures(line: str) -> tuple[list[int], list[int]]:
-    """Keys under which a line is listed, and keys that it looks up among lines no longer than itself."""
-    listed, sought, length = [], set(), len(line)
-    key = lambda size, i, part: size << 40 | i << 32 | zlib.crc32(part.encode())
-    for i, (a, b) in enumerate(_segments(length)):
-        listed.append(key(length, i, line[a:b]))
+def _keys(line: str, places: list[tuple[int, int, int, int]]) -> set[int]:
+    """A key for each place: length of the listed line, number of its segment, start and end here."""
+    data = line.encode() if line.isascii() else None
+    part = lambda a, b: data[a:b] if data is not None else line[a:b].encode()
+    return {size << 40 | i << 32 | zlib.crc32(part(a, b)) for size, i, a, b in places}
+
+
+def listed_keys(line: str) -> set[int]:
+    """Keys under which a line is listed: one for each of its segments."""
+    return _keys(line, [(len(line), i, a, b) for i, (a, b) in enumerate(_segments(len(line)))])
+
+
+def sought_keys(line: str) -> set[int]:
+    """Keys that a line looks up among lines no longer than itself."""
+    places, length = [], len(line)
     for shorter in range(EDITS + 1):
         size = length - shorter
         for i, (a, b) in enumerate(_segments(size)):
             # Edits left of the segment move it, and so do those right of it.
             low = max(0, a - i, a + shorter - (EDITS - i))
             high = min(length - (b - a), a + i, a + shorter + (EDITS - i))
-            sought.update(key(size, i, line[at : at + b - a]) for at in range(low, high + 1))
-    return listed, list(sought)
+            places += [(size, i, at, at + b - a) for at in range(low, high + 1)]
+    return _keys(line, places)
+
+
+def pair_parities(line: str) -> int:
+    """Whether each of 64 groups of adjacent letter pairs occurs an odd number of times.
+
+    An edit replaces at most two pairs by two others, so it changes four bits at most.
+    """
+    letters = np.frombuffer(line.encode("utf-32-le", "surrogatepass"), np.uint32)
+    groups = (letters[:-1] * np.uint32(0x9E3779B1) + letters[1:]) * np.uint32(0x85EBCA6B) >> np.uint32(26)
+    return int(np.packbits(np.bincount(groups, minlength=64) & 1).view(np.int64)[0])
 
 
 def within(x: str, y: str, most: int = EDITS) -> bool:
@@ -90,16 +111,19 @@ def _lines(batches):
         yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(numbers, pa.int32()), pa.array(keys, pa.int64())], ["doc_id", "line", "key"])
 
 
-def _signed(batches):
-    for batch in sliced(batches):
-        seen = {x for t in batch.column("text").to_pylist() for x in (t or "").split("\n") if len(x) >= LEAST_LENGTH and x.strip()}
-        parts, seek, keys = [], [], []
-        for line in seen:
-            listed, sought = signatures(line)
-            parts += listed + sought
-            seek += [False] * len(listed) + [True] * len(sought)
-            keys += [line_key(line)] * (len(listed) + len(sought))
-        yield pa.RecordBatch.from_arrays([pa.array(parts, pa.int64()), pa.array(seek, pa.bool_()), pa.array(keys, pa.int64())], ["part", "seek", "key"])
+def _signed(keys_of, names):
+    def run(batches):
+        for batch in sliced(batches):
+            seen = {x for t in batch.column("text").to_pylist() for x in (t or "").split("\n") if len(x) >= LEAST_LENGTH and x.strip()}
+            parts, keys, pairs = [], [], []
+            for line in seen:
+                found = keys_of(line)
+                parts += found
+                keys += [line_key(line)] * len(found)
+                pairs += [pair_parities(line)] * len(found)
+            yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (parts, keys, pairs)], names)
+
+    return run
 
 
 def _texts(batches):
@@ -124,10 +148,11 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     """
     checkpoint_root(documents.sparkSession)
     texts = documents.select("doc_id", "text").where("doc_id is not null")
-    signed = texts.mapInArrow(_signed, "part long, seek boolean, key long")
-    listed = signed.where("not seek").select("part", F.col("key").alias("b")).distinct()
-    sought = signed.where("seek").select("part", F.col("key").alias("a"))
-    pairs = sought.join(listed, "part").where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().checkpoint()
+    listed = texts.mapInArrow(_signed(listed_keys, ["part", "b", "y"]), "part long, b long, y long").distinct()
+    sought = texts.mapInArrow(_signed(sought_keys, ["part", "a", "x"]), "part long, a long, x long")
+    changed = F.bit_count(F.col("x").bitwiseXOR(F.col("y")))
+    pairs = sought.join(listed, "part").where("a <> b").where(changed <= 4 * EDITS)
+    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().checkpoint()
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct().checkpoint()
     known = texts.mapInArrow(_texts, "key long, text string").join(near(wanted), "key", "left_semi").distinct()
     known = known.checkpoint()

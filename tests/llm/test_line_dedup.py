@@ -2,7 +2,7 @@
 
 import random
 
-from shelfrank.llm.line_dedup import repeated_lines, signatures, within
+from shelfrank.llm.line_dedup import EDITS, listed_keys, pair_parities, repeated_lines, sought_keys, within
 
 
 def plain(x, y):
@@ -31,7 +31,8 @@ def test_close_lines_meet():
         assert within(x, y) == close
         if close:
             longer, shorter = (x, y) if len(x) >= len(y) else (y, x)
-            assert set(signatures(longer)[1]) & set(signatures(shorter)[0])
+            assert sought_keys(longer) & listed_keys(shorter)
+            assert (pair_parities(x) ^ pair_parities(y)).bit_count() <= 4 * EDITS
 
 
 def test_repeated_lines(spark):
@@ -39,3 +40,20 @@ def test_repeated_lines(spark):
     rows = [(1, f"{line}\nshort\n\nother words that stand here alone"), (2, f"{line}!\nshort\nshorn"), (3, None), (4, ""), (None, line)]
     found = {r["doc_id"]: (r["n_lines"], r["repeated"]) for r in repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert found == {1: (3, []), 2: (3, [0, 1])}
+
+
+def test_edited_lines_of_one_document_set(spark):
+    """Every close pair of a set of long lines that share their beginning is found, and no other."""
+    rng = random.Random(8)
+    base = "".join(rng.choice("abcdefgh ") for _ in range(120))
+    lines = [base[:60] + edited(base[60:], rng.choice([1, 2, 9]), rng) for _ in range(60)]
+    group = list(range(len(lines)))
+    for i, x in enumerate(lines):
+        for j in range(i):
+            if plain(x, lines[j]) <= 2:
+                old, new = sorted((group[i], group[j]), reverse=True)
+                group = [new if g == old else g for g in group]
+    expected = {i for i, g in enumerate(group) if g != i}
+    documents = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    assert {r["doc_id"] for r in repeated_lines(documents).collect() if r["repeated"]} == expected
+    assert 0 < len(expected) < len(lines) - 1
