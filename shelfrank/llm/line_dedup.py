@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import zlib
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -63,14 +64,17 @@ def sought_keys(line: str) -> set[int]:
     return _keys(line, places)
 
 
-def pair_parities(line: str) -> int:
-    """Whether each of 64 groups of adjacent letter pairs occurs an odd number of times.
+def pair_parities(lines: list[str]) -> np.ndarray:
+    """For each line, whether each of 64 groups of adjacent letter pairs occurs an odd number of times.
 
     An edit replaces at most two pairs by two others, so it changes four bits at most.
     """
-    letters = np.frombuffer(line.encode("utf-32-le", "surrogatepass"), np.uint32)
+    letters = np.frombuffer("".join(lines).encode("utf-32-le"), np.uint32)
+    line = np.repeat(np.arange(len(lines), dtype=np.int32), [len(x) for x in lines])
     groups = (letters[:-1] * np.uint32(0x9E3779B1) + letters[1:]) * np.uint32(0x85EBCA6B) >> np.uint32(26)
-    return int(np.packbits(np.bincount(groups, minlength=64) & 1).view(np.int64)[0])
+    places = (line[1:] * 64 + groups.astype(np.int32))[line[1:] == line[:-1]]
+    odd = np.bincount(places, minlength=64 * len(lines)).reshape(-1, 64) & 1
+    return np.packbits(odd.astype(bool), axis=1).view(np.int64).ravel()
 
 
 def within(x: str, y: str, most: int = EDITS) -> bool:
@@ -114,13 +118,12 @@ def _lines(batches):
 def _signed(keys_of, names):
     def run(batches):
         for batch in sliced(batches):
-            seen = {x for t in batch.column("text").to_pylist() for x in (t or "").split("\n") if len(x) >= LEAST_LENGTH and x.strip()}
-            parts, keys, pairs = [], [], []
-            for line in seen:
-                found = keys_of(line)
-                parts += found
-                keys += [line_key(line)] * len(found)
-                pairs += [pair_parities(line)] * len(found)
+            lines = list({x for t in batch.column("text").to_pylist() for x in (t or "").split("\n") if len(x) >= LEAST_LENGTH and x.strip()})
+            found = [keys_of(line) for line in lines]
+            counts = [len(keys) for keys in found]
+            parts = np.fromiter(chain.from_iterable(found), np.int64, sum(counts))
+            keys = np.repeat(np.array([line_key(line) for line in lines], np.int64), counts)
+            pairs = np.repeat(pair_parities(lines), counts)
             yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (parts, keys, pairs)], names)
 
     return run

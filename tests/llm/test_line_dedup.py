@@ -32,7 +32,8 @@ def test_close_lines_meet():
         if close:
             longer, shorter = (x, y) if len(x) >= len(y) else (y, x)
             assert sought_keys(longer) & listed_keys(shorter)
-            assert (pair_parities(x) ^ pair_parities(y)).bit_count() <= 4 * EDITS
+            old, new = pair_parities([x, y]).tolist()
+            assert ((old ^ new) & (1 << 64) - 1).bit_count() <= 4 * EDITS
 
 
 def test_repeated_lines(spark):
