@@ -28,6 +28,8 @@ SHARE = 1e-5
 RELIABLE = 5
 BLOCK_DOCUMENTS = 4096
 PARTITIONS = 16
+#: Text whose tokens a task looks up at a time.
+SLICE_BYTES = 1 << 20
 END = np.uint64(1)
 
 
@@ -64,7 +66,7 @@ def _pair_keys(tokens: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.n
 
 def _counted(column: str, keys):
     def run(batches):
-        for batch in sliced(batches, size=1 << 23):
+        for batch in sliced(batches):
             found, n = np.unique(keys(_tokens(batch.column("text"))[0]), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], [column, "n"])
 
@@ -151,7 +153,7 @@ def _asked(shared):
     def run(table: pa.Table) -> pa.Table:
         common = shared.value.common
         words, pairs = [], []
-        for batch in sliced(table.to_batches()):
+        for batch in sliced(table.to_batches(), size=SLICE_BYTES):
             tokens = _tokens(batch.column("text"))[0]
             context, word, both = _pair_keys(tokens, common)
             words.append(np.unique(tokens))
@@ -184,7 +186,7 @@ def _answered(shared):
             order = np.argsort(ask[kind].view(view))
             tables.append((ask[kind].view(view)[order], value[kind][order]))
         out = []
-        for batch in sliced(texts.to_batches()):
+        for batch in sliced(texts.to_batches(), size=SLICE_BYTES):
             tokens, offsets = _tokens(batch.column("text"))
             count, known = look(*tables[0], tokens)
             own = np.log10((np.where(known, count, 0) + 1) / model.norm)
