@@ -233,6 +233,7 @@ def run_data_preparation(spark: SparkSession, data_dir: str, out_dir: str | None
     f = Pipeline(spark, data_dir)
     interactions = staged("interactions")
     f.__dict__["reviews"] = staged("reviews")
+    f.__dict__["catalogue"] = staged("metadata")
     f.__dict__["enriched"] = interactions.drop("split")
     f.__dict__["cutoff"] = p.cutoff
     f.__dict__["interactions"] = interactions.withColumn("cutoff", F.lit(p.cutoff).cast("double"))

@@ -4,10 +4,8 @@
 ``monotonically_increasing_id`` leaves gaps. These operators range-partition the
 rows, number them inside each partition, freeze that layout with a reliable
 checkpoint, and add each partition's offset (one small number per partition).
-Dense ids, running sums for ROC AUC and exact order statistics all build on it.
-
-Inputs proven small by a count (at most ``SMALL_ROWS`` rows, such as category
-dictionaries) skip the range partitioning and are numbered in one bounded task.
+Dense ids, running sums for ROC AUC and exact order statistics all build on it, at
+every size in the same way; adaptive execution gives small inputs few partitions.
 """
 
 from __future__ import annotations
@@ -16,20 +14,12 @@ import math
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfrank.workspace import checkpoint_root
 
-SMALL_ROWS = 100_000
-
-
-def _num_partitions(df: DataFrame, num_partitions: int | None) -> int:
-    if num_partitions:
-        return num_partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-
 
 def _local_running_sum(weight_col: str | None):
     """mapInArrow body: partition id and inclusive running sum of a weight."""
@@ -68,17 +58,10 @@ def with_running_sum(
     unspecified order; pass a unique key among ``order_cols`` when that matters.
     The weight column must be integral.
     """
-    spark = df.sparkSession
     weight = F.lit(1).cast("bigint") if weight_col is None else F.col(weight_col).cast("bigint")
-    checkpoint_root(spark)
-    if df.count() <= SMALL_ROWS:
-        # Proven small: one task numbers all rows; the result is frozen like the
-        # partitioned path's, so later uses read it instead of recomputing.
-        before = Window.orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
-        numbered = df.withColumn(out_col, F.coalesce(F.sum(weight).over(before), F.lit(0).cast("bigint")))
-        return numbered.checkpoint(eager=True)
-    n = _num_partitions(df, num_partitions)
-    ranged = df.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols)
+    checkpoint_root(df.sparkSession)
+    parts = [num_partitions] if num_partitions else []
+    ranged = df.repartitionByRange(*parts, *order_cols).sortWithinPartitions(*order_cols)
     schema = T.StructType(
         ranged.schema.fields
         + [T.StructField("_sr_pid", T.IntegerType()), T.StructField("_sr_cum", T.LongType())]
@@ -129,15 +112,9 @@ def exact_quantiles(df: DataFrame, col: str, qs: list[float]) -> tuple[list[floa
     Returns the quantiles (None when there are no values) and the value count.
     """
     values = df.where(F.col(col).isNotNull())
-    stats = values.agg(F.count(F.lit(1)).alias("n"), F.count_distinct(col).alias("d")).collect()[0]
-    n = stats["n"]
+    n = values.count()
     if n == 0:
         return [None for _ in qs], 0
-    if stats["d"] <= SMALL_ROWS:
-        # Few distinct values (a proven bound): Spark's exact percentile keeps one
-        # count per distinct value and interpolates at q * (n - 1) the same way.
-        row = values.agg(F.percentile(F.col(col).cast("double"), [float(q) for q in qs]).alias("p")).collect()[0]
-        return [float(x) for x in row["p"]], n
     positions = [q * (n - 1) for q in qs]
     ranks = []
     for h in positions:

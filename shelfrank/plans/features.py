@@ -1,9 +1,9 @@
 """User and item features from training-period interactions only.
 
 Every function takes DataFrames and returns a DataFrame; nothing is collected
-except scalars (quantile edges, price range). Aggregations are single passes with
-map-side partial aggregation, so a product holding a large share of all reviews
-costs one partial aggregate per task, not one overloaded reducer.
+except scalars (quantile edges, price range). Pass stored rows: then each aggregate
+starts with a partial aggregate in every task that reads them, and a product holding a
+large share of all reviews reaches the shuffle as one small row per task.
 """
 
 from __future__ import annotations
@@ -146,36 +146,32 @@ def user_top_attributes(canonical: DataFrame, category_codes: DataFrame, brand_c
     )
 
 
+def _imputed_price(stats: DataFrame) -> Column:
+    (median,), _ = exact_quantiles(stats.select("avg_price"), "avg_price", [0.5])
+    return F.coalesce(F.col("avg_price"), F.lit(0.0 if median is None else median))
+
+
 def impute_user_price(stats: DataFrame) -> DataFrame:
     """user_avg_price with missing values replaced by the median of users' means."""
-    (median,), n = exact_quantiles(stats.select("avg_price"), "avg_price", [0.5])
-    fill = 0.0 if median is None else median
     return stats.select(
         "user_id",
-        F.coalesce(F.col("avg_price"), F.lit(fill)).alias("user_avg_price"),
+        _imputed_price(stats).alias("user_avg_price"),
         F.col("avg_price").isNull().alias("imputed"),
     )
 
 
-def build_user_features(canonical: DataFrame, category_codes: DataFrame, brand_codes: DataFrame) -> DataFrame:
+def build_user_features(stats: DataFrame, tops: DataFrame) -> DataFrame:
     """Eight features per training user, keyed by user_id, with no nulls."""
-    stats = user_rating_stats(canonical)
-    imputed = impute_user_price(stats)
-    tops = user_top_attributes(canonical, category_codes, brand_codes)
-    return (
-        stats.join(imputed, "user_id")
-        .join(tops, "user_id")
-        .select(
-            "user_id",
-            F.col("avg_rating").alias("user_avg_rating"),
-            F.col("review_count").alias("user_review_count"),
-            "user_avg_price",
-            F.col("positive_ratio").alias("user_positive_ratio"),
-            F.col("top_category").alias("user_top_category"),
-            F.col("top_brand").alias("user_top_brand"),
-            F.coalesce(F.col("price_std"), F.lit(0.0)).alias("user_price_std"),
-            F.col("activity_span").alias("user_activity_span"),
-        )
+    return stats.join(tops, "user_id").select(
+        "user_id",
+        F.col("avg_rating").alias("user_avg_rating"),
+        F.col("review_count").alias("user_review_count"),
+        _imputed_price(stats).alias("user_avg_price"),
+        F.col("positive_ratio").alias("user_positive_ratio"),
+        F.col("top_category").alias("user_top_category"),
+        F.col("top_brand").alias("user_top_brand"),
+        F.coalesce(F.col("price_std"), F.lit(0.0)).alias("user_price_std"),
+        F.col("activity_span").alias("user_activity_span"),
     )
 
 
@@ -221,33 +217,33 @@ def cap_rare_values(stats: DataFrame, max_brands: int = MAX_BRANDS, max_categori
     )
 
 
-def item_price_minmax(stats: DataFrame) -> DataFrame:
-    """Median price scaled to 0..1 by the least and greatest over items; 0 when the
-    price is missing or the range is empty."""
+def _scaled_price(stats: DataFrame) -> Column:
     row = stats.agg(F.min("median_price").alias("lo"), F.max("median_price").alias("hi")).collect()[0]
     lo, hi = row["lo"], row["hi"]
     if lo is None or hi is None or hi == lo:
-        scaled = F.lit(0.0)
-    else:
-        scaled = F.coalesce((F.col("median_price") - F.lit(lo)) / F.lit(hi - lo), F.lit(0.0))
-    return stats.select("item_id", scaled.alias("item_price"))
+        return F.lit(0.0)
+    return F.coalesce((F.col("median_price") - F.lit(lo)) / F.lit(hi - lo), F.lit(0.0))
 
 
-def price_tier_edges(stats: DataFrame) -> list[float | None]:
-    edges, _ = exact_quantiles(stats.select("median_price"), "median_price", [0.25, 0.5, 0.75])
-    return edges
+def item_price_minmax(stats: DataFrame) -> DataFrame:
+    """Median price scaled to 0..1 by the least and greatest over items; 0 when the
+    price is missing or the range is empty."""
+    return stats.select("item_id", _scaled_price(stats).alias("item_price"))
 
 
-def item_price_tiers(stats: DataFrame, edges: list[float | None] | None = None) -> DataFrame:
-    """Quartile tier 0-3: the number of edges strictly below the median price."""
-    if edges is None:
-        edges = price_tier_edges(stats)
+def _price_tier(stats: DataFrame) -> Column:
+    edges, _ = exact_quantiles(stats.select("median_price"), "median_price", [0.25, 0.5, 0.75])
     p = F.col("median_price")
     tier = F.lit(0)
     for e in edges:
         if e is not None:
             tier = tier + F.when(p > F.lit(e), 1).otherwise(0)
-    return stats.select("item_id", F.when(p.isNull(), F.lit(0)).otherwise(tier).cast("int").alias("item_price_tier"))
+    return F.when(p.isNull(), F.lit(0)).otherwise(tier).cast("int")
+
+
+def item_price_tiers(stats: DataFrame) -> DataFrame:
+    """Quartile tier 0-3: the number of edges strictly below the median price."""
+    return stats.select("item_id", _price_tier(stats).alias("item_price_tier"))
 
 
 def build_item_features(stats: DataFrame, capped: DataFrame, brand_codes: DataFrame, category_codes: DataFrame) -> DataFrame:
@@ -259,8 +255,7 @@ def build_item_features(stats: DataFrame, capped: DataFrame, brand_codes: DataFr
         "item_category_encoded",
     )
     return (
-        stats.join(item_price_minmax(stats), "item_id")
-        .join(item_price_tiers(stats), "item_id")
+        stats.withColumns({"item_price": _scaled_price(stats), "item_price_tier": _price_tier(stats)})
         .join(coded.select("item_id", "item_brand_encoded", "item_category_encoded"), "item_id")
         .select(
             "item_id",

@@ -1,8 +1,8 @@
 """The preparation and feature chain, built once per job over one input folder.
 
-``Pipeline`` wires the stage functions together and materialises the shared
-interaction table once (a reliable checkpoint in the cluster's checkpoint folder),
-because train rows, display rows, features, candidates and evaluation all read it.
+``Pipeline`` wires the stage functions together and stores what several of them read
+once, as reliable checkpoints in the cluster's checkpoint folder: the interactions, the
+training rows with their products' attributes, and the statistics of users and items.
 Each attribute is computed on first use.
 """
 
@@ -70,7 +70,7 @@ class Pipeline:
     @cached_property
     def display(self) -> DataFrame:
         """First catalogue row per reviewed product (item_id, asin, title, price, brand, category)."""
-        return prep.first_catalogue_rows(self.enriched, self.ids)
+        return prep.first_catalogue_rows(self.catalogue, self.ids)
 
     @cached_property
     def profile(self) -> DataFrame:
@@ -79,11 +79,11 @@ class Pipeline:
     # -- features ------------------------------------------------------------
     @cached_property
     def canonical(self) -> DataFrame:
-        return feat.canonical_item_attributes(self.train, self.display)
+        return feat.canonical_item_attributes(self.train, self.display).checkpoint()
 
     @cached_property
     def user_stats(self) -> DataFrame:
-        return feat.user_rating_stats(self.canonical)
+        return feat.user_rating_stats(self.canonical).checkpoint()
 
     @cached_property
     def user_category_codes(self) -> DataFrame:
@@ -96,7 +96,7 @@ class Pipeline:
     @cached_property
     def user_features(self) -> DataFrame:
         return feat.build_user_features(
-            self.canonical, self.user_category_codes, self.user_brand_codes
+            self.user_stats, feat.user_top_attributes(self.canonical, self.user_category_codes, self.user_brand_codes)
         ).checkpoint(eager=True)
 
     @cached_property

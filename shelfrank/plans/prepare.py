@@ -25,7 +25,6 @@ from shelfrank.operators.ordering import exact_quantiles, with_dense_index
 
 POSITIVE_THRESHOLD = 4.0
 TRAIN_RATIO = 0.8
-REVIEW_ORDER = ["src_file", "line_no", "cat_src_file", "cat_line_no"]
 
 
 def clean_reviews(review_log: DataFrame) -> DataFrame:
@@ -110,6 +109,10 @@ def enrich_with_catalogue(labelled: DataFrame, catalogue: DataFrame, ids: IdMaps
 
     A review matching several catalogue rows (repeats or revisions) yields one row
     per match; an unmatched review keeps one row with null attributes.
+
+    Ids and attributes are first put into one stored product table. Each review key is
+    then joined once, between two exchanges, so adaptive execution can split a product
+    that holds a large share of the reviews.
     """
     cat = catalogue.select(
         "asin",
@@ -120,10 +123,10 @@ def enrich_with_catalogue(labelled: DataFrame, catalogue: DataFrame, ids: IdMaps
         F.col("src_file").alias("cat_src_file"),
         F.col("line_no").alias("cat_line_no"),
     )
+    products = ids.items.join(cat, "asin", "left").checkpoint()
     joined = (
         labelled.select("src_file", "line_no", "reviewer_id", "asin", "rating", "timestamp", "label")
-        .join(ids.items, "asin", "left")
-        .join(cat, "asin", "left")
+        .join(products, "asin", "left")
         .join(ids.users, "reviewer_id", "left")
     )
     return joined.select(
@@ -159,14 +162,13 @@ def time_split(interactions: DataFrame, cutoff: float | None) -> DataFrame:
     ).withColumn("cutoff", c)
 
 
-def first_catalogue_rows(interactions: DataFrame, ids: IdMaps) -> DataFrame:
+def first_catalogue_rows(catalogue: DataFrame, ids: IdMaps) -> DataFrame:
     """One display row per reviewed product: its earliest-delivered catalogue row.
 
     All four attributes are null when the product has no catalogue row.
     """
-    order = F.struct(*[F.col(c) for c in REVIEW_ORDER])
     attrs = F.struct("title", "price", "brand", "category")
-    firsts = interactions.groupBy("asin").agg(F.min_by(attrs, order).alias("a"))
+    firsts = catalogue.groupBy("asin").agg(F.min_by(attrs, F.struct("src_file", "line_no")).alias("a"))
     return ids.items.join(firsts, "asin", "left").select(
         "item_id",
         "asin",

@@ -147,23 +147,18 @@ def test_recommendation_laws(spark, sf001):
     assert {rid for rid, c in checked.items() if c.valid} == set(by_request)
 
 
-def test_running_sum_paths_agree(spark):
+def test_running_sum_does_not_depend_on_partitions(spark):
     from shelfrank.operators import ordering
 
     rows = [(i % 997, (i * 7919) % 13) for i in range(3000)]
     df = spark.createDataFrame(rows, "k long, w long").groupBy("k").agg(F.sum("w").alias("w"))
-    small = {r.k: r.before for r in ordering.with_running_sum(df, ["k"], "before", "w").collect()}
-    limit = ordering.SMALL_ROWS
-    ordering.SMALL_ROWS = 0
-    try:
-        large = {r.k: r.before for r in ordering.with_running_sum(df, ["k"], "before", "w", 4).collect()}
-    finally:
-        ordering.SMALL_ROWS = limit
+    few = {r.k: r.before for r in ordering.with_running_sum(df, ["k"], "before", "w").collect()}
+    many = {r.k: r.before for r in ordering.with_running_sum(df, ["k"], "before", "w", 4).collect()}
     acc, expected = 0, {}
     for k, w in sorted((r.k, r.w) for r in df.collect()):
         expected[k] = acc
         acc += w
-    assert small == expected == large
+    assert few == expected == many
 
 
 def test_tower_vectors_reload_identically(spark, sf0001, tmp_path):
