@@ -96,5 +96,5 @@ def score_language(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def find_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines of every document that an earlier line repeats with up to two edits."""
+    """The lines of every document that repeat with up to two edits, where each was first, and their links."""
     return line_dedup.repeated_lines(_read(spark, data_dir, "documents"))

@@ -104,14 +104,15 @@ def within(x: str, y: str, most: int = EDITS) -> bool:
 
 
 def _lines(batches):
+    """The lines of each text; one without any gives a row whose line is null, with its id as key."""
     for batch in sliced(batches):
         ids, numbers, keys = [], [], []
         for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-            for number, line in enumerate((text or "").split("\n")):
-                if line.strip():
-                    ids.append(doc_id)
-                    numbers.append(number)
-                    keys.append(line_key(line))
+            found = [(number, line_key(line)) for number, line in enumerate((text or "").split("\n")) if line.strip()]
+            for number, key in found or [(None, doc_id)]:
+                ids.append(doc_id)
+                numbers.append(number)
+                keys.append(key)
         yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(numbers, pa.int32()), pa.array(keys, pa.int64())], ["doc_id", "line", "key"])
 
 
@@ -142,12 +143,14 @@ def _close(batches):
 
 
 def repeated_lines(documents: DataFrame) -> DataFrame:
-    """(doc_id, n_lines, repeated) for each document of ``documents(doc_id, text)`` that has a line.
-
-    ``repeated`` lists the numbers (from 0) of lines that an earlier line repeats, with up to
-    EDITS edits or through a chain of such lines; order is by doc_id, then line. Blank lines
-    are not counted. Null and empty texts, and rows without an id, give no row. Repeated ids
-    are one document.
+    """(doc_id, n_lines, repeated, linked) for each document of ``documents(doc_id, text)``.
+
+    ``linked`` has every line that equals another or is at most EDITS edits from it: its number
+    (from 0), ``first_doc`` and ``first_line``, which name the first line of its class, and
+    ``links``, the number of such other lines. Lines are of one class if a chain of links joins
+    them; order is by doc_id, then line. ``repeated`` lists the numbers of linked lines that are
+    not the first of their class. Blank lines are not counted. Null and empty texts have no
+    lines. Rows without an id give no row. Repeated ids are one document.
     """
     checkpoint_root(documents.sparkSession)
     texts = documents.select("doc_id", "text").where("doc_id is not null")
@@ -164,10 +167,21 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     )
     links = compared.select("a", "b", "x", "y").mapInArrow(_close, "a long, b long").checkpoint()
     classes = connected_components(links, "a", "b").withColumnRenamed("id", "key")
-    lines = texts.mapInArrow(_lines, "doc_id long, line int, key long").join(classes, "key", "left")
-    lines = lines.select("doc_id", "line", F.coalesce("component_id", "key").alias("class")).checkpoint()
-    first = lines.groupBy("class").agg(F.min(F.struct("doc_id", "line")).alias("first"))
-    again = F.when(F.struct("doc_id", "line") != F.col("first"), F.col("line"))
-    return lines.join(first, "class").groupBy("doc_id").agg(
-        F.count(F.lit(1)).alias("n_lines"), F.array_sort(F.collect_list(again)).alias("repeated")
+    lines = texts.mapInArrow(_lines, "doc_id long, line int, key long").checkpoint()
+    # Equal lines are one row here; those that have no partner are left out.
+    known = lines.where("line is not null").groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "line")).alias("first"))
+    known = known.join(classes, "key", "left").where("n > 1 or component_id is not null")
+    known = known.select("key", "n", "first", F.coalesce("component_id", "key").alias("class")).checkpoint()
+    both = links.unionAll(links.select("b", "a")).toDF("key", "other")
+    close = both.join(known.select(F.col("key").alias("other"), "n"), "other").groupBy("key").agg(F.sum("n").alias("close"))
+    first = known.groupBy("class").agg(F.min("first").alias("first"))
+    partners = known.drop("first").join(first, "class").join(close, "key", "left")
+    partners = partners.select("key", "first", (F.col("n") - 1 + F.coalesce("close", F.lit(0))).alias("links")).checkpoint()
+    has_partner = F.col("line").isNotNull() & F.col("links").isNotNull()
+    again = F.when(has_partner & (F.struct("doc_id", "line") != F.col("first")), F.col("line"))
+    linked = F.struct("line", F.col("first.doc_id").alias("first_doc"), F.col("first.line").alias("first_line"), "links")
+    return lines.join(near(partners), "key", "left").groupBy("doc_id").agg(
+        F.count("line").alias("n_lines"),
+        F.array_sort(F.collect_list(again)).alias("repeated"),
+        F.array_sort(F.collect_list(F.when(has_partner, linked))).alias("linked"),
     )

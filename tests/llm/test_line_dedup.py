@@ -40,7 +40,15 @@ def test_repeated_lines(spark):
     line = "a line that is long enough to compare"
     rows = [(1, f"{line}\nshort\n\nother words that stand here alone"), (2, f"{line}!\nshort\nshorn"), (3, None), (4, ""), (None, line)]
     found = {r["doc_id"]: (r["n_lines"], r["repeated"]) for r in repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    assert found == {1: (3, []), 2: (3, [0, 1])}
+    assert found == {1: (3, []), 2: (3, [0, 1]), 3: (0, []), 4: (0, [])}
+
+
+def test_links_name_the_first_line_and_count_partners(spark):
+    line = "a line that is long enough to compare"
+    rows = [(1, f"alone\n{line}"), (2, f"{line}!!\n{line}"), (3, f"{line}!!!!\n\nshort"), (4, "short")]
+    found = {r["doc_id"]: [tuple(x) for x in r["linked"]] for r in repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    # The line with four marks is two edits from that with two only, but of the same class as all.
+    assert found == {1: [(1, 1, 1, 2)], 2: [(0, 1, 1, 3), (1, 1, 1, 2)], 3: [(0, 1, 1, 1), (2, 3, 2, 1)], 4: [(0, 3, 2, 1)]}
 
 
 def test_edited_lines_of_one_document_set(spark):
