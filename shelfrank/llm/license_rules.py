@@ -1,11 +1,13 @@
 """Licence names by label: label | keyword | regular expression over lower-case words."""
 
 RULES = r"""
-0bsd | bsd | (?:0 ?bsd|zero clause bsd) licen[sc]e
+0bsd | bsd | (?:0 bsd|zero clause bsd) licen[sc]e
+0bsd | 0bsd | 0bsd licen[sc]e
 afl-3.0 | academic | academic free licen[sc]e(?: (?:version|v) ?3(?: 0)?)?
 agpl-3.0 | affero | (?:gnu )?affero general public licen[sc]e(?: (?:version|v)? ?3(?: 0)?)?
-agpl-3.0 | agpl | (?:gnu )?agpl(?: ?v?3(?: 0)?)?(?: licen[sc]e)?
-agpl-3.0 | agplv3 | (?:gnu )?agplv3(?: licen[sc]e)?
+agpl-3.0 | agpl | (?:gnu )?agpl(?: v?3(?: 0)?)?(?: licen[sc]e)?
+agpl-3.0 | agpl3 | (?:gnu )?agpl3(?: 0)?(?: licen[sc]e)?
+agpl-3.0 | agplv3 | (?:gnu )?agplv3(?: 0)?(?: licen[sc]e)?
 apache-1.1 | apache | apache (?:software )?licen[sc]e (?:version |v)?1 1
 apache-2.0 | apache | apache (?:software )?licen[sc]e (?:version |v)?2(?: 0)?
 apache-2.0 | apache | apache 2(?: 0)? licen[sc]e
@@ -15,7 +17,8 @@ artistic-2.0 | artistic | artistic licen[sc]e (?:version )?2(?: 0)?
 beerware | beer | beer ?ware licen[sc]e
 beerware | beerware | beerware licen[sc]e
 blueoak-1.0.0 | oak | blue oak model licen[sc]e(?: 1 0 0)?
-bsd-2-clause | bsd | (?:simplified bsd|freebsd|(?:2|two) clause bsd|bsd (?:2|two) clause) licen[sc]e
+bsd-2-clause | bsd | (?:simplified bsd|(?:2|two) clause bsd|bsd (?:2|two) clause) licen[sc]e
+bsd-2-clause | freebsd | freebsd licen[sc]e
 bsd-3-clause | bsd | (?:new bsd|modified bsd|revised bsd|(?:3|three) clause bsd|bsd (?:3|three) clause) licen[sc]e
 bsd-4-clause | bsd | (?:original bsd|(?:4|four) clause bsd|bsd (?:4|four) clause) licen[sc]e
 bsd | bsd | bsd(?: style)? licen[sc]e
@@ -96,6 +99,112 @@ w3c | w3c | w3c software(?: notice and)? licen[sc]e
 wtfpl | wtfpl | wtfpl(?: version 2)?
 zlib | zlib | zlib(?: libpng)? licen[sc]e
 zpl-2.1 | zope | zope public licen[sc]e(?: 2 1)?
+aal | assurance | attribution assurance licen[sc]e
+adsl | amazon | amazon digital services licen[sc]e
+aladdin | aladdin | aladdin free public licen[sc]e
+apl-1.0 | adaptive | adaptive public licen[sc]e(?: 1 0)?
+bittorrent-1.1 | bittorrent | bittorrent open source licen[sc]e(?: (?:version )?1 1)?
+bsd-1-clause | bsd | (?:(?:1|one) clause bsd|bsd (?:1|one) clause) licen[sc]e
+bsd-3-clause-clear | bsd | clear bsd licen[sc]e
+catosl-1.1 | trusted | computer associates trusted open source licen[sc]e(?: 1 1)?
+cc-by-1.0 | cc | cc by 1 0
+cc-by-2.0 | cc | cc by 2 0
+cc-by-2.5 | cc | cc by 2 5
+cc-by-sa-1.0 | cc | cc by sa 1 0
+cc-by-sa-2.0 | cc | cc by sa 2 0
+cc-by-sa-2.5 | cc | cc by sa 2 5
+cc-by-nc-2.0 | cc | cc by nc 2 0
+cc-by-nc-2.5 | cc | cc by nc 2 5
+cc-by-nc-3.0 | cc | cc by nc 3 0
+cc-by-nc-3.0 | noncommercial | creative commons attribution noncommercial 3 0(?: unported)?(?: licen[sc]e)?
+cc-by-nd-2.0 | cc | cc by nd 2 0
+cc-by-nd-2.5 | cc | cc by nd 2 5
+cc-by-nd-3.0 | cc | cc by nd 3 0
+cc-by-nd-3.0 | noderivs | creative commons attribution noderivs 3 0(?: unported)?(?: licen[sc]e)?
+cc-by-nc-sa-2.0 | cc | cc by nc sa 2 0
+cc-by-nc-sa-2.5 | cc | cc by nc sa 2 5
+cc-by-nc-sa-3.0 | cc | cc by nc sa 3 0
+cc-by-nc-sa-3.0 | noncommercial | creative commons attribution noncommercial sharealike 3 0(?: unported)?(?: licen[sc]e)?
+cc-by-nc-nd-2.0 | cc | cc by nc nd 2 0
+cc-by-nc-nd-2.5 | cc | cc by nc nd 2 5
+cc-by-nc-nd-3.0 | cc | cc by nc nd 3 0
+cc-by-nc-nd-3.0 | noncommercial | creative commons attribution noncommercial noderivs 3 0(?: unported)?(?: licen[sc]e)?
+cdla-permissive-2.0 | community | community data licen[sc]e agreement permissive(?: version)? 2 0
+cdla-sharing-1.0 | community | community data licen[sc]e agreement sharing(?: version)? 1 0
+cecill-b | cecill | cecill b(?: free software)? licen[sc]e
+cecill-c | cecill | cecill c(?: free software)? licen[sc]e
+cern-ohl-p-2.0 | cern | cern open hardware licen[sc]e version 2 permissive
+cern-ohl-s-2.0 | cern | cern open hardware licen[sc]e version 2 strongly reciprocal
+cern-ohl-w-2.0 | cern | cern open hardware licen[sc]e version 2 weakly reciprocal
+clartistic | clarified | clarified artistic licen[sc]e
+cnri-python | cnri | cnri python licen[sc]e
+condor-1.1 | condor | condor public licen[sc]e(?: (?:version )?1 1)?
+cpal-1.0 | attribution | common public attribution licen[sc]e(?: (?:version )?1 0)?
+cua-opl-1.0 | cua | cua office public licen[sc]e(?: (?:version )?1 0)?
+curl | curl | curl licen[sc]e
+efl-2.0 | eiffel | eiffel forum licen[sc]e(?: (?:version )?2)?
+elastic-2.0 | elastic | elastic licen[sc]e(?: (?:version )?2(?: 0)?)?
+entessa | entessa | entessa public licen[sc]e
+erlpl-1.1 | erlang | erlang public licen[sc]e(?: (?:version )?1 1)?
+eudatagrid | datagrid | eu datagrid software licen[sc]e
+frameworx-1.0 | frameworx | frameworx open licen[sc]e(?: 1 0)?
+fsfap | permissive | fsf all permissive licen[sc]e
+ftl | freetype | freetype(?: project)? licen[sc]e
+glide | glide | 3dfx glide(?: source code general public)? licen[sc]e
+hippocratic-2.1 | hippocratic | hippocratic licen[sc]e(?: (?:version )?2 1)?
+icu | icu | icu licen[sc]e
+ijg | jpeg | independent jpeg group licen[sc]e
+imagemagick | imagemagick | imagemagick licen[sc]e
+info-zip | zip | info zip licen[sc]e
+intel | intel | intel open source licen[sc]e
+ipa | ipa | ipa font licen[sc]e
+ipl-1.0 | ibm | ibm public licen[sc]e(?: (?:version )?1 0)?
+jasper-2.0 | jasper | jasper licen[sc]e(?: (?:version )?2 0)?
+json | json | json licen[sc]e
+lal-1.3 | art | free art licen[sc]e(?: 1 3)?|licence art libre(?: 1 3)?
+leptonica | leptonica | leptonica licen[sc]e
+libpng | libpng | libpng licen[sc]e
+libtiff | libtiff | libtiff licen[sc]e
+lpl-1.02 | lucent | lucent public licen[sc]e(?: (?:version )?1 02)?
+miros | miros | miros licen[sc]e
+motosoto | motosoto | motosoto(?: open source)? licen[sc]e
+mpl-1.0 | mozilla | mozilla public licen[sc]e (?:version |v)?1 0
+ms-lpl | microsoft | microsoft limited public licen[sc]e
+multics | multics | multics licen[sc]e
+naumen | naumen | naumen public licen[sc]e
+netcdf | netcdf | netcdf licen[sc]e
+ngpl | nethack | nethack general public licen[sc]e
+nokia | nokia | nokia open source licen[sc]e
+npl-1.1 | netscape | netscape public licen[sc]e(?: (?:version )?1 1)?
+nposl-3.0 | profit | non profit open software licen[sc]e(?: (?:version )?3 0)?
+ntp | ntp | ntp licen[sc]e
+oclc-2.0 | oclc | oclc research public licen[sc]e(?: 2 0)?
+ogl-uk-3.0 | government | open government licen[sc]e(?: v?3(?: 0)?)?
+oldap-2.8 | openldap | openldap public licen[sc]e(?: (?:version )?2 8)?
+opubl-1.0 | publication | open publication licen[sc]e(?: v?1 0)?
+oset-pl-2.1 | oset | oset public licen[sc]e(?: (?:version )?2 1)?
+parity-7.0.0 | parity | parity public licen[sc]e(?: 7 0 0)?
+pddl-1.0 | dedication | (?:open data commons )?public domain dedication and licen[sc]e(?: 1 0)?
+php-3.0 | php | php licen[sc]e (?:version )?3 0
+polyform-noncommercial-1.0.0 | polyform | polyform noncommercial licen[sc]e(?: 1 0 0)?
+polyform-small-business-1.0.0 | polyform | polyform small business licen[sc]e(?: 1 0 0)?
+qhull | qhull | qhull licen[sc]e
+rpl-1.5 | reciprocal | reciprocal public licen[sc]e(?: (?:version )?1 5)?
+rpsl-1.0 | realnetworks | realnetworks public source licen[sc]e(?: (?:version )?1 0)?
+rscpl | ricoh | ricoh source code public licen[sc]e
+sgi-b-2.0 | sgi | sgi free software licen[sc]e b(?: (?:version )?2 0)?
+simpl-2.0 | simple | simple public licen[sc]e(?: 2 0)?
+sissl | industry | sun industry standards source licen[sc]e
+sleepycat | sleepycat | sleepycat licen[sc]e
+smlnj | jersey | standard ml of new jersey licen[sc]e
+spl-1.0 | sun | sun public licen[sc]e(?: (?:version )?1 0)?
+tcl | tcl | tcl(?: tk)? licen[sc]e
+vsl-1.0 | vovida | vovida software licen[sc]e(?: (?:version )?1 0)?
+watcom-1.0 | watcom | sybase open watcom public licen[sc]e(?: (?:version )?1 0)?
+xnet | net | x net licen[sc]e
+ypl-1.1 | yahoo | yahoo public licen[sc]e(?: (?:version )?1 1)?
+zend-2.0 | zend | zend(?: engine)? licen[sc]e(?: (?:version )?2 0)?
+zimbra-1.4 | zimbra | zimbra public licen[sc]e(?: (?:version )?1 4)?
 proprietary | reserved | all rights reserved
 mit | hereby | permission is hereby granted free of charge to any person obtaining a copy
 isc | hereby | permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted

@@ -1,6 +1,6 @@
 """Find licence statements in documents with an ordered list of signature rules.
 
-``license_rules`` holds about a hundred licence names as regular expressions. Each gives
+``license_rules`` holds about two hundred licence names as regular expressions. Each gives
 three rules of rising priority: the name alone, the name in a grant ("licensed under ..."),
 and the licence's identifier in an SPDX tag. Three plain phrases come on top, whose places
 are always reported. Rules run over the text's lower-case words joined by single spaces, so
@@ -32,7 +32,7 @@ GRANT = (
     r" under (?:the )?(?:terms of )?(?:the )?"
 )
 #: Every rule needs one of these somewhere in the lower-case text.
-TRIGGERS = (b"licen", b"gpl", b"spdx", b"cc0", b"cc", b"openrail", b"mulan", b"wtfpl", b"cddl", b"eupl", b"public", b"granted", b"permitted", b"reserved", b"altered")
+TRIGGERS = (b"licen", b"gpl", b"spdx", b"cc0", b"cc", b"openrail", b"mulan", b"wtfpl", b"cddl", b"eupl", b"public", b"commons", b"granted", b"permitted", b"reserved", b"altered")
 WORDS = re.compile(rb"[0-9a-z\x80-\xff]+")
 DETECTION = "array<struct<label:string,rule:string,phrase:boolean,first_word:int,end_word:int,confidence:double,suppressed:boolean>>"
 
