@@ -1,6 +1,6 @@
 """The text, page and embedding jobs: each takes the session and a folder of tables.
 
-``documents``, ``labels``, ``benchmark`` and ``embeddings`` are read as Parquet from the
+``documents``, ``labels``, ``benchmark``, ``embeddings`` and ``pages`` are read as Parquet from the
 folder through Spark, so any store that Spark reads will do.
 """
 
@@ -11,13 +11,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.llm import decontaminate, katz, license_scan, line_dedup, mixing, ngram_join, token_files, toxicity, vector_groups
+from shelfrank.llm import decontaminate, katz, license_scan, line_dedup, mixing, ngram_join, token_files, toxicity, url_filter, vector_groups
 from shelfrank.sources.tables import table_path
 from shelfrank.workspace import fresh_dir
 
 #: Id that ends every document in the token files.
 END_OF_DOCUMENT = 2
 
+#: Sections of sites that are kept or left out whatever their addresses look like.
+SITE_SECTIONS = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block", "net/fr/": "block"}
+
 
 def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
@@ -98,3 +101,8 @@ def score_language(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of every document that repeat with up to two edits, where each was first, and their links."""
     return line_dedup.repeated_lines(_read(spark, data_dir, "documents"))
+
+
+def judge_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page by its address: by site section first, then by the listed patterns."""
+    return url_filter.judge(_read(spark, data_dir, "pages"), SITE_SECTIONS)
