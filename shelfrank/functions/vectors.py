@@ -18,6 +18,12 @@ def norm(vec: Column) -> Column:
     return F.sqrt(squared_norm(vec))
 
 
+def inner_product(a: Column, b: Column) -> Column:
+    """Sum of products of two vectors of the same length, in double precision."""
+    products = F.zip_with(a, b, lambda x, y: x.cast("double") * y.cast("double"))
+    return F.aggregate(products, F.lit(0.0).cast("double"), lambda total, x: total + x)
+
+
 def has_non_finite(vec: Column) -> Column:
     """Whether an element is null, NaN or infinite."""
     return F.exists(vec, lambda x: x.isNull() | F.isnan(x) | (F.abs(x.cast("double")) == F.lit(float("inf"))))

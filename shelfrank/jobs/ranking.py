@@ -18,10 +18,10 @@ from shelfrank.workspace import VersionedTables, job_root, new_run_id
 class Ranking:
     """Candidates, matrices and the ranker over one input folder."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, model_dir: str | None = None):
+    def __init__(self, spark: SparkSession, data_dir: str, model_dir: str | None = None, review_table: str = "review_log"):
         self.spark = spark
         self.data_dir = data_dir
-        self.p = Pipeline(spark, data_dir)
+        self.p = Pipeline(spark, data_dir, review_table=review_table)
         self.model_dir = model_dir or job_root(spark, f"ranker-{rk.MODEL_VERSION}", data_dir)
 
     @cached_property
@@ -44,8 +44,11 @@ class Ranking:
             self.p.item_features,
         )
 
+    def fit(self) -> tuple[PipelineModel, int]:
+        return rk.train_ranker(self.matrix("train"), self.test_matrix)
+
     def fit_and_save(self) -> tuple[PipelineModel, int]:
-        model, n_trees = rk.train_ranker(self.matrix("train"), self.test_matrix)
+        model, n_trees = self.fit()
         tables = VersionedTables(self.spark, self.model_dir)
         run_id = new_run_id()
         model.save(f"{tables.root}/model/v={run_id}")

@@ -16,10 +16,10 @@ from shelfrank.workspace import VersionedTables, job_root, new_run_id
 class Vectors:
     """Latest valid vectors of one snapshot, computed once per job."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, pipeline: Pipeline | None = None):
         self.spark = spark
         self.data_dir = data_dir
-        self.pipeline = Pipeline(spark, data_dir)
+        self.pipeline = pipeline or Pipeline(spark, data_dir)
 
     @cached_property
     def latest(self) -> DataFrame:

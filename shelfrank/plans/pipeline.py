@@ -20,10 +20,12 @@ from shelfrank.workspace import checkpoint_root
 
 
 class Pipeline:
-    def __init__(self, spark: SparkSession, data_dir: str, train_ratio: float = prep.TRAIN_RATIO):
+    def __init__(self, spark: SparkSession, data_dir: str, train_ratio: float = prep.TRAIN_RATIO,
+                 review_table: str = "review_log"):
         self.spark = spark
         self.data_dir = data_dir
         self.train_ratio = train_ratio
+        self.review_table = review_table
         checkpoint_root(spark)
 
     def table(self, name: str) -> DataFrame:
@@ -32,7 +34,7 @@ class Pipeline:
     # -- preparation ---------------------------------------------------------
     @cached_property
     def reviews(self) -> DataFrame:
-        return prep.clean_reviews(self.table("review_log"))
+        return prep.clean_reviews(self.table(self.review_table))
 
     @cached_property
     def catalogue(self) -> DataFrame:

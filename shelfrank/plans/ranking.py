@@ -7,6 +7,11 @@ are computed. All feature maths are column expressions under whole-stage codegen
 
 from __future__ import annotations
 
+import re
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import Pipeline as MLPipeline
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier
@@ -15,6 +20,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfrank.functions.vectors import inner_product
 from shelfrank.operators.partitioning import spread
 from shelfrank.operators.sampling import rejection_sample
 from shelfrank.plans.features import USER_FEATURES
@@ -25,6 +31,8 @@ SEED = 42
 EPS = 1e-8
 # Version of the ranker's features and settings; saved models are kept per version.
 MODEL_VERSION = "gbt23-v1"
+# Bins that the scores of each tree count fall into when their AUC is measured.
+AUC_BINS = 4096
 
 MATRIX_ITEM_FEATURES = [
     "item_avg_rating",
@@ -84,6 +92,16 @@ def ranking_candidates(train: DataFrame, test: DataFrame, negatives: DataFrame)
     return pos.unionByName(neg).unionByName(tst)
 
 
+def with_retrieval_scores(pairs: DataFrame, ids, users: DataFrame, items: DataFrame) -> DataFrame:
+    """Pairs of (user_id, item_id) whose user and item both have vectors, scored by inner product."""
+    user = ids.users.join(users.withColumnRenamed("user_ref", "reviewer_id"), "reviewer_id").select("user_id", F.col("vector").alias("_u"))
+    item = ids.items.join(items, "asin").select("item_id", F.col("vector").alias("_v"))
+    # A pair recurs with every repeated review and draw; its vectors are fetched once.
+    distinct = pairs.select("user_id", "item_id").distinct().join(user, "user_id").join(item, "item_id")
+    scores = distinct.select("user_id", "item_id", inner_product(F.col("_u"), F.col("_v")).alias("retrieval_score"))
+    return pairs.drop("retrieval_score").join(scores, ["user_id", "item_id"])
+
+
 def _zero_filled(df: DataFrame, cols: list[str]) -> list:
     return [F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in cols]
 
@@ -179,9 +197,74 @@ def best_tree_count(losses: list[float], patience: int) -> tuple[int, bool]:
     return best_i + 1, False
 
 
+def tree_outputs(model: PipelineModel) -> np.ndarray:
+    """What every leaf of every tree adds to the model's margin; rows are filled up with zeros."""
+    gbt_model = model.stages[-1]
+    leaves = [re.findall(r"Predict: (\S+)", tree.toDebugString) for tree in gbt_model.trees]
+    outputs = np.zeros((len(leaves), max(map(len, leaves))))
+    for row, values, weight in zip(outputs, leaves, gbt_model.treeWeights):
+        row[: len(values)] = np.array(values, dtype="float64") * weight
+    return outputs
+
+
+def _margin_counts(outputs: np.ndarray, bins: int):
+    """mapInArrow body: rows per tree count, margin bin and label, summed over the task."""
+    low = outputs.min(axis=1).cumsum()
+    width = np.maximum(outputs.max(axis=1).cumsum() - low, 1e-300)
+
+    def run(batches):
+        trees = np.arange(len(outputs))
+        counts = np.zeros((2, len(outputs) * bins), dtype="int64")
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            leaf = batch.column("leaf").flatten().to_numpy().astype("int64").reshape(batch.num_rows, -1)
+            margins = outputs[trees, leaf].cumsum(axis=1)
+            place = np.clip((margins - low) / width * (bins - 1), 0, bins - 1).astype("int64") + trees * bins
+            label = batch.column("label").to_numpy() == 1
+            for side, rows in enumerate((~label, label)):
+                counts[side] += np.bincount(place[rows].ravel(), minlength=counts.shape[1])
+        used = np.flatnonzero(counts.any(axis=0))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(c) for c in (used // bins + 1, used % bins, counts[0, used], counts[1, used])],
+            ["n_trees", "bin", "neg", "pos"],
+        )
+
+    return run
+
+
+def auc_by_tree_count(model: PipelineModel, matrix: DataFrame, bins: int = AUC_BINS) -> list[float]:
+    """AUC on ``matrix`` of the first 1, 2, ... trees of a model, all from one pass over the rows.
+
+    Each tree count has its own bins over the margins that it can reach. Rows in one bin
+    count as ties, so a value is off by at most half the pairs that share bins. 0.5 where
+    the rows hold only one label.
+    """
+    boosted = model.stages[-1]
+    rows = model.stages[0].transform(matrix.withColumn("label", F.col("label").cast("double")))
+    rows = boosted.transform(rows, {boosted.leafCol: "leaf"}).select(vector_to_array("leaf").alias("leaf"), "label")
+    counts = rows.mapInArrow(_margin_counts(tree_outputs(model), bins), "n_trees long, bin long, neg long, pos long")
+    counts = counts.groupBy("n_trees", "bin").agg(F.sum("neg").alias("neg"), F.sum("pos").alias("pos"))
+    lower = Window.partitionBy("n_trees").orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
+    below = F.coalesce(F.sum("neg").over(lower), F.lit(0))
+    won = F.sum(F.col("pos").cast("double") * (F.col("below") + F.col("neg") / 2)) / (F.sum("pos").cast("double") * F.sum("neg"))
+    found = counts.withColumn("below", below).groupBy("n_trees").agg(
+        F.when((F.sum("pos") > 0) & (F.sum("neg") > 0), won).otherwise(0.5).alias("auc")
+    )
+    by_count = {r["n_trees"]: r["auc"] for r in found.collect()}
+    return [by_count.get(n + 1, 0.5) for n in range(len(boosted.trees))]
+
+
+def auc_shortfalls(model: PipelineModel, matrix: DataFrame) -> list[float]:
+    """What the AUC lacks to 1 after each tree, as a loss for ``train_ranker``."""
+    return [1.0 - auc for auc in auc_by_tree_count(model, matrix)]
+
+
 def train_ranker(train_matrix: DataFrame, valid_matrix: DataFrame, max_trees: int = 300, patience: int = 30,
-                 first_round: int | None = None, seed: int = SEED) -> tuple[PipelineModel, int]:
-    """Boosted trees with early stopping on the validation loss.
+                 first_round: int | None = None, seed: int = SEED,
+                 losses_by_tree: Callable[[PipelineModel, DataFrame], list[float]] = iteration_losses,
+                 ) -> tuple[PipelineModel, int]:
+    """Boosted trees with early stopping on a validation loss, by default the logistic one.
 
     Tree m is grown with seed + m on the residuals of trees 0..m-1, so a model of
     m trees is the prefix of any longer run; rounds double the tree budget until
@@ -193,7 +276,7 @@ def train_ranker(train_matrix: DataFrame, valid_matrix: DataFrame, max_trees: in
     budget = min(first_round or patience + 1, max_trees)
     while True:
         model = fit_ranker(train_matrix, budget, seed)
-        losses = iteration_losses(model, valid_matrix)
+        losses = losses_by_tree(model, valid_matrix)
         keep, stopped = best_tree_count(losses, patience)
         if stopped or budget >= max_trees:
             break

@@ -33,6 +33,8 @@ EMBEDDING_SNAPSHOT = (
 
 SCHEMAS = {
     "review_log": REVIEW_LOG,
+    # Ratings given in the app: a review log without texts, whose missing columns read as null.
+    "app_reviews": REVIEW_LOG,
     "product_catalogue": PRODUCT_CATALOGUE,
     "raw_feed_lines": RAW_FEED_LINES,
     "rec_requests": REC_REQUESTS,
