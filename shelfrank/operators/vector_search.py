@@ -7,17 +7,20 @@ block leave a task, so no all-pairs table ever exists.
   (rows x dimension x 8 bytes) is under a budget checked before collecting it.
 - ``blocked_topk``: the general path. Queries and items share a key (a cell of a
   vector index, or one key for exact search). Each key's queries and items are
-  hashed into blocks of bounded size; every (key, query block, item block) group is
+  hashed into blocks of bounded bytes; every (key, query block, item block) group is
   one cogroup task that emits a local top-k per query; a ``row_number`` merge
   keeps the global top-k. Group size is bounded whatever the skew of the key.
 
+Within a task, items pass in steps. Each query's k-th best score so far is the bar that
+later items must beat, so few of them are ever kept or sorted. A bar that is known
+before, from a search of other items, can be passed along with the queries.
+
 Ties are broken by item id ascending, so results are deterministic and exact.
 """
 
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,45 +29,51 @@ from pyspark.sql import types as T
 from shelfrank.operators.partitioning import spread
 
 DEFAULT_BROADCAST_BYTES = 128 * 1024 * 1024
-DEFAULT_BLOCK_ROWS = 2048
-
-
-def _local_topk(scores: np.ndarray, k: int) -> list[np.ndarray]:
-    """Per row of ``scores`` (items already sorted by id), the indices of the k best
-    by score descending then index ascending."""
-    n = scores.shape[1]
-    out = []
-    if n <= k:
-        for row in scores:
-            out.append(np.lexsort((np.arange(n), -row)))
-        return out
-    for row in scores:
-        kth = np.partition(row, n - k)[n - k]
-        cand = np.nonzero(row >= kth)[0]
-        order = np.lexsort((cand, -row[cand]))
-        out.append(cand[order[:k]])
-    return out
+# Bytes of vectors in one block of queries and one of items.
+QUERY_BLOCK_BYTES = 8 * 1024 * 1024
+ITEM_BLOCK_BYTES = 64 * 1024 * 1024
+# Queries and items whose scores are held at once.
+STEP_QUERIES = 512
+STEP_ITEMS = 4096
+# Queries that are worth a task of their own.
+LEAST_QUERIES = 256
 
 
-def _chunk_rows(n_items: int) -> int:
-    return max(1, min(1024, (1 << 24) // max(n_items, 1)))
+def _best(queries: np.ndarray, items: np.ndarray, k: int, bar: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Row, item and score of each query's k best items above its bar, best first.
 
-
-def _emit_topk(q_ids, q_mat, i_ids, i_mat, k):
+    Items come in the order that decides ties, so an equal one never displaces an earlier one.
+    """
+    n, bar = len(queries), bar.copy()
+    rows, cols, scores = np.empty(0, "int64"), np.empty(0, "int64"), np.empty(0)
+    for start in range(0, len(items), STEP_ITEMS):
+        found = queries @ items[start:start + STEP_ITEMS].T
+        passing = found > bar[:, None]
+        if start == 0 and found.shape[1] > k:
+            passing &= found >= np.partition(found, -k, axis=1)[:, -k:][:, :1]
+        r, c = np.nonzero(passing)
+        rows, cols, scores = np.concatenate([rows, r]), np.concatenate([cols, c + start]), np.concatenate([scores, found[r, c]])
+        if start == 0 or len(rows) > 2 * n * k or start + STEP_ITEMS >= len(items):
+            order = np.lexsort((cols, -scores, rows))
+            rows, cols, scores = rows[order], cols[order], scores[order]
+            place = np.arange(len(rows)) - np.searchsorted(rows, np.arange(n))[rows]
+            full = place == k - 1
+            bar[rows[full]] = scores[full]
+            rows, cols, scores = (x[place < k] for x in (rows, cols, scores))
+    return rows, cols, scores
+
+
+def _emit_topk(q_ids, q_mat, i_ids, i_mat, k, bar=None):
     """Arrays (query id, item id, score, rank from 1) of the per-query top-k."""
-    qs, its, ss, rs = [], [], [], []
-    step = _chunk_rows(len(i_ids))
-    for start in range(0, len(q_ids), step):
-        block = q_mat[start:start + step] @ i_mat.T
-        for r, idx in enumerate(_local_topk(block, k)):
-            qs.append(np.repeat(q_ids[start + r], len(idx)))
-            its.append(i_ids[idx])
-            ss.append(block[r, idx])
-            rs.append(np.arange(1, len(idx) + 1, dtype="int32"))
-    if not qs:
-        return (np.array([], dtype=object), np.array([], dtype=object), np.array([], dtype="float64"),
-                np.array([], dtype="int32"))
-    return np.concatenate(qs), np.concatenate(its), np.concatenate(ss), np.concatenate(rs)
+    if bar is None:
+        bar = np.full(len(q_ids), -np.inf)
+    found = [(np.empty(0, "int64"), np.empty(0, "int64"), np.empty(0))]
+    for start in range(0, len(q_ids), STEP_QUERIES):
+        rows, cols, scores = _best(q_mat[start:start + STEP_QUERIES], i_mat, k, bar[start:start + STEP_QUERIES])
+        found.append((rows + start, cols, scores))
+    rows, cols, scores = (np.concatenate(x) for x in zip(*found))
+    ranks = np.arange(1, len(rows) + 1) - np.searchsorted(rows, np.arange(len(q_ids)))[rows]
+    return q_ids[rows], i_ids[cols], scores, ranks.astype("int32")
 
 
 def _stack(vectors) -> np.ndarray:
@@ -73,6 +82,12 @@ def _stack(vectors) -> np.ndarray:
     return np.stack([np.asarray(v, dtype="float64") for v in vectors])
 
 
+def _matrix(column: pa.ChunkedArray) -> np.ndarray:
+    """The vectors of an Arrow list column, which all have one length."""
+    flat = column.combine_chunks().flatten().to_numpy(zero_copy_only=False).astype("float64", copy=False)
+    return flat.reshape(len(column), -1)
+
+
 def _ranked(pairs: DataFrame, query_col: str, item_col: str, k: int) -> DataFrame:
     w = Window.partitionBy(query_col).orderBy(F.col("score").desc(), F.col(item_col))
     return pairs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).select(
@@ -129,7 +144,7 @@ def broadcast_topk(
     return spread(queries.select(query_col, vector_col)).mapInArrow(run, schema)
 
 
-def blocked_topk(
+def block_candidates(
     queries: DataFrame,
     items: DataFrame,
     k: int,
@@ -137,30 +152,43 @@ def blocked_topk(
     item_col: str,
     key_col: str | None = None,
     vector_col: str = "vector",
-    block_rows: int = DEFAULT_BLOCK_ROWS,
+    bar_col: str | None = None,
+    query_block_bytes: int = QUERY_BLOCK_BYTES,
+    item_block_bytes: int = ITEM_BLOCK_BYTES,
 ) -> DataFrame:
-    """Exact top-k per query among the items sharing its key (all items when
-    ``key_col`` is None). Returns (query_col, rank, item_col, score)."""
+    """(query_col, item_col, score): up to k items per query and block, among them all of
+    the query's k best.
+
+    ``bar_col`` holds a score that each query's k-th best is known to reach; lower scores are
+    left out. Null means that nothing is known.
+    """
     if key_col is None:
-        queries = queries.withColumn("_key", F.lit(0))
-        items = items.withColumn("_key", F.lit(0))
-        key_col = "_key"
-    q = queries.select(F.col(query_col).alias("_q"), F.col(key_col).alias("_key"), F.col(vector_col).alias("_v"))
+        queries, items, key_col = queries.withColumn("_key", F.lit(0)), items.withColumn("_key", F.lit(0)), "_key"
+    # An equal score may still win its tie, so the bar itself passes.
+    bar = F.lit(None) if bar_col is None else F.col(bar_col)
+    q = queries.select(F.col(query_col).alias("_q"), F.col(key_col).alias("_key"), F.col(vector_col).alias("_v"), bar.cast("double").alias("_bar"))
     it = items.select(F.col(item_col).alias("_i"), F.col(key_col).alias("_key"), F.col(vector_col).alias("_v"))
-    q_counts = q.groupBy("_key").agg(F.count(F.lit(1)).alias("nq"))
-    i_counts = it.groupBy("_key").agg(F.count(F.lit(1)).alias("ni"))
-    blocks = q_counts.join(i_counts, "_key").select(
-        "_key",
-        F.greatest(F.lit(1), F.ceil(F.col("nq") / F.lit(block_rows))).cast("int").alias("ub"),
-        F.greatest(F.lit(1), F.ceil(F.col("ni") / F.lit(block_rows))).cast("int").alias("ib"),
-    )
+    size = F.sum(F.size("_v") * 8)
+    cores = queries.sparkSession.sparkContext.defaultParallelism
     # One row per key: bounded by the number of index cells.
-    blocks = F.broadcast(blocks)
+    blocks = F.broadcast(
+        q.groupBy("_key").agg(F.count(F.lit(1)).alias("nq"), size.alias("bq"))
+        .join(it.groupBy("_key").agg(size.alias("bi")), "_key")
+        .withColumn("ib", F.greatest(F.lit(1), F.ceil(F.col("bi") / item_block_bytes)))
+        .select(
+            "_key", F.col("ib").cast("int"),
+            F.greatest(
+                F.ceil(F.col("bq") / query_block_bytes),
+                # With a single key, its queries keep all cores busy.
+                F.least(F.ceil(F.col("nq") / LEAST_QUERIES), F.ceil(F.lit(cores if key_col == "_key" else 1) / F.col("ib"))),
+            ).cast("int").alias("ub"),
+        )
+    )
     q_side = (
         q.join(blocks, "_key")
         .withColumn("_ublock", F.pmod(F.xxhash64("_q"), F.col("ub")).cast("int"))
         .withColumn("_iblock", F.explode(F.sequence(F.lit(0), F.col("ib") - 1)))
-        .select("_key", "_ublock", "_iblock", "_q", "_v")
+        .select("_key", "_ublock", "_iblock", "_q", "_v", "_bar")
     )
     i_side = (
         it.join(blocks, "_key")
@@ -168,33 +196,54 @@ def blocked_topk(
         .withColumn("_ublock", F.explode(F.sequence(F.lit(0), F.col("ub") - 1)))
         .select("_key", "_ublock", "_iblock", "_i", "_v")
     )
-    schema = T.StructType(
-        [
-            T.StructField("_q", T.StringType()),
-            T.StructField("_i", T.StringType()),
-            T.StructField("score", T.DoubleType()),
-        ]
-    )
 
-    def local(qdf: pd.DataFrame, idf: pd.DataFrame) -> pd.DataFrame:
-        if qdf.empty or idf.empty:
-            return pd.DataFrame({"_q": [], "_i": [], "score": []})
-        idf = idf.sort_values("_i", kind="stable")
-        qq, ii, ss, _ranks = _emit_topk(
-            qdf["_q"].to_numpy(dtype=object), _stack(qdf["_v"].tolist()),
-            idf["_i"].to_numpy(dtype=object), _stack(idf["_v"].tolist()), k,
-        )
-        return pd.DataFrame({"_q": qq, "_i": ii, "score": ss})
+    def local(left: pa.Table, right: pa.Table) -> pa.Table:
+        if left.num_rows == 0 or right.num_rows == 0:
+            found = [np.empty(0, object), np.empty(0, object), np.empty(0)]
+        else:
+            right = right.sort_by("_i")
+            known = left.column("_bar").to_numpy().astype("float64")
+            start = np.where(np.isnan(known), -np.inf, np.nextafter(known, -np.inf))
+            ids = [np.array(t.column(c).to_pylist(), dtype=object) for t, c in ((left, "_q"), (right, "_i"))]
+            found = _emit_topk(ids[0], _matrix(left.column("_v")), ids[1], _matrix(right.column("_v")), k, start)[:3]
+        types = (pa.string(), pa.string(), pa.float64())
+        return pa.table([pa.array(c.tolist(), t) for c, t in zip(found, types)], ["_q", "_i", "score"])
 
-    pairs = (
-        q_side.groupBy("_key", "_ublock", "_iblock")
-        .cogroup(i_side.groupBy("_key", "_ublock", "_iblock"))
-        .applyInPandas(local, schema)
-    )
-    ranked = _ranked(pairs, "_q", "_i", k)
-    return ranked.select(
-        F.col("_q").alias(query_col), "rank", F.col("_i").alias(item_col), "score"
-    )
+    group = ["_key", "_ublock", "_iblock"]
+    pairs = q_side.groupBy(*group).cogroup(i_side.groupBy(*group)).applyInArrow(local, "_q string, _i string, score double")
+    return pairs.select(F.col("_q").alias(query_col), F.col("_i").alias(item_col), "score")
+
+
+def blocked_topk(
+    queries: DataFrame,
+    items: DataFrame,
+    k: int,
+    query_col: str,
+    item_col: str,
+    key_col: str | None = None,
+    vector_col: str = "vector",
+    **block_sizes: int,
+) -> DataFrame:
+    """Exact top-k per query among the items sharing its key (all items when
+    ``key_col`` is None). Returns (query_col, rank, item_col, score)."""
+    pairs = block_candidates(queries, items, k, query_col, item_col, key_col, vector_col, **block_sizes)
+    return _ranked(pairs, query_col, item_col, k)
+
+
+def nearest_first_topk(
+    probes: DataFrame, items: DataFrame, k: int, query_col: str, item_col: str, key_col: str, vector_col: str = "vector"
+) -> DataFrame:
+    """Exact top-k per query among the items of all its keys, the nearest key first.
+
+    ``probes`` has a row for each query and key, with the key's place for the query in
+    ``cell_rank``. What the nearest key holds sets the bar for all others, which then return
+    few items instead of k each.
+    """
+    pairs = lambda rows, **known: block_candidates(rows, items, k, query_col, item_col, key_col, vector_col, **known)
+    nearest = pairs(probes.where("cell_rank = 1")).checkpoint()
+    bars = _ranked(nearest, query_col, item_col, k).where(F.col("rank") == k).select(query_col, F.col("score").alias("_least"))
+    others = pairs(probes.where("cell_rank > 1").join(bars, query_col, "left"), bar_col="_least")
+    return _ranked(nearest.unionByName(others), query_col, item_col, k)
 
 
 def topk(

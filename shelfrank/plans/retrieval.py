@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from shelfrank.functions import vectors as vec
 from shelfrank.operators.ordering import with_dense_index
 from shelfrank.operators.partitioning import spread
-from shelfrank.operators.vector_search import blocked_topk, nearest_cells, topk
+from shelfrank.operators.vector_search import blocked_topk, nearest_cells, nearest_first_topk, topk
 
 EXACT_LIMIT = 100_000
 N_CELLS = 256
@@ -92,10 +92,11 @@ def assign_cells(items: DataFrame, centroids: np.ndarray) -> DataFrame:
 def ivf_topk(users: DataFrame, cells: DataFrame, items: DataFrame, centroids: np.ndarray,
              nprobe: int = N_PROBE, k: int = TOP_K) -> DataFrame:
     """Approximate top-k: exact scores over the items of each user's nprobe best cells."""
-    probes = nearest_cells(users, centroids, nprobe, "user_ref").select("user_ref", "cell")
-    q = probes.join(users, "user_ref")
+    probes = nearest_cells(users, centroids, nprobe, "user_ref").join(users, "user_ref")
     it = items.join(cells, "asin")
-    return blocked_topk(q, it, k, "user_ref", "asin", key_col="cell")
+    # Cells that mostly hold fewer than k items set no bar.
+    search = nearest_first_topk if items.count() >= k * len(centroids) else blocked_topk
+    return search(probes, it, k, "user_ref", "asin", key_col="cell")
 
 
 def recall_against(approx: DataFrame, exact: DataFrame) -> DataFrame:
