@@ -44,6 +44,11 @@ class Ranking:
             self.p.item_features,
         )
 
+    @property
+    def identity(self) -> str:
+        """Mark of the data that the ranker learns from."""
+        return self.p.identity()
+
     def fit(self) -> tuple[PipelineModel, int]:
         return rk.train_ranker(self.matrix("train"), self.test_matrix)
 
@@ -52,17 +57,18 @@ class Ranking:
         tables = VersionedTables(self.spark, self.model_dir)
         run_id = new_run_id()
         model.save(f"{tables.root}/model/v={run_id}")
-        tables.commit(["model"], run_id)
+        tables.commit(["model", tables.stage_source(self.identity, run_id)], run_id)
         return model, n_trees
 
     @cached_property
     def model(self) -> PipelineModel:
-        """The saved ranker of this input, trained and saved first if there is none."""
-        try:
-            return load_ranker(self.spark, self.model_dir)
-        except FileNotFoundError:
+        """The saved ranker of this input, trained and saved first if there is none.
+
+        New data renumbers customers and products, so a model of other data is not used.
+        """
+        if not VersionedTables(self.spark, self.model_dir).comes_from(self.identity):
             self.fit_and_save()
-            return load_ranker(self.spark, self.model_dir)
+        return load_ranker(self.spark, self.model_dir)
 
 
 def load_ranker(spark: SparkSession, model_dir: str) -> PipelineModel:

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from shelfrank.plans import features as feat
 from shelfrank.plans import prepare as prep
-from shelfrank.sources.tables import read_table
-from shelfrank.workspace import checkpoint_root
+from shelfrank.sources.tables import read_table, table_path
+from shelfrank.workspace import checkpoint_root, input_identity
 
 
 class Pipeline:
@@ -31,6 +31,11 @@ class Pipeline:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 
+    def identity(self, *more: str) -> str:
+        """Mark of the tables that interactions and features come from, and of ``more``."""
+        names = [self.review_table, "product_catalogue", *more]
+        return input_identity(self.spark, [table_path(self.data_dir, name) for name in names])
+
     # -- preparation ---------------------------------------------------------
     @cached_property
     def reviews(self) -> DataFrame:

@@ -81,7 +81,30 @@ def train_centroids(items: DataFrame, n_cells: int = N_CELLS, seed: int = 42, ma
         model = KMeans(k=n_cells, distanceMeasure="cosine", seed=seed, maxIter=max_iter).fit(data)
     finally:
         data.unpersist()
-    return np.asarray(model.clusterCenters(), dtype="float64")
+    return fill_empty_cells(items, np.asarray(model.clusterCenters(), dtype="float64"))
+
+
+def fill_empty_cells(items: DataFrame, centroids: np.ndarray, rounds: int = 10) -> np.ndarray:
+    """Move the centres of cells without items onto the worst-placed items of the fullest cells.
+
+    No centre can be nearer to an item than the item itself, so each moved centre gets one.
+    Rounds repeat as other items may follow and leave a cell empty; cells stay empty only if
+    there are fewer different items than cells.
+    """
+    spark, centroids = items.sparkSession, centroids.copy()
+    for _ in range(rounds):
+        centres = spark.createDataFrame([(i, c.tolist()) for i, c in enumerate(centroids)], "cell int, centre array<double>")
+        placed = items.join(assign_cells(items, centroids), "asin").join(F.broadcast(centres), "cell")
+        score = vec.inner_product(F.col("vector"), F.col("centre"))
+        # One row per cell.
+        cells = placed.groupBy("cell").agg(F.count("*").alias("n"), F.min_by("vector", score).alias("worst")).collect()
+        empty = sorted(set(range(len(centroids))) - {c["cell"] for c in cells})
+        full = sorted((c for c in cells if c["n"] > 1), key=lambda c: -c["n"])
+        if not empty or not full:
+            break
+        for cell, source in zip(empty, full):
+            centroids[cell] = source["worst"]
+    return centroids
 
 
 def assign_cells(items: DataFrame, centroids: np.ndarray) -> DataFrame:

@@ -41,6 +41,20 @@ def job_root(spark: SparkSession, job: str, data_dir: str) -> str:
     return f"{checkpoint_root(spark)}/shelfrank/{job}/{digest}"
 
 
+def input_identity(spark: SparkSession, paths: list[str]) -> str:
+    """A mark of the present contents of tables that changes when one of them is replaced or grows.
+
+    It rests on each path's size, number of files and time of change, so no data is read.
+    """
+    marks = []
+    for path in paths:
+        location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        fs = location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        content = fs.getContentSummary(location)
+        marks.append(f"{path} {content.getLength()} {content.getFileCount()} {fs.getFileStatus(location).getModificationTime()}")
+    return hashlib.sha256("\n".join(marks).encode()).hexdigest()
+
+
 def is_missing_path(error: AnalysisException) -> bool:
     """Whether a read failed because nothing was written there yet, not for another reason."""
     return error.getCondition() == "PATH_NOT_FOUND"
@@ -110,6 +124,15 @@ class VersionedTables:
         )
         return row[0]["run_id"] if row else None
 
+    def stage_source(self, identity: str, run_id: str) -> str:
+        """Note which data a model comes from; publish it with the model. Returns the table's name."""
+        self.stage("trained_on", self.spark.createDataFrame([(identity,)], "identity string"), run_id)
+        return "trained_on"
+
+    def comes_from(self, identity: str) -> bool:
+        """Whether the published model was trained on this data."""
+        return self.current_version("trained_on") is not None and self.read("trained_on").first()[0] == identity
+
     def read(self, name: str) -> DataFrame:
         version = self.current_version(name)
         if version is None:

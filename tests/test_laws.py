@@ -161,12 +161,13 @@ def test_running_sum_does_not_depend_on_partitions(spark):
     assert few == expected == many
 
 
-def test_tower_vectors_reload_identically(spark, sf0001, tmp_path):
+def test_tower_vectors_reload_identically(spark, sf001, tmp_path):
     from shelfrank.jobs.tower_training import TowerTrainer, load_towers
 
-    trainer = TowerTrainer(spark, sf0001, max_epochs=2, model_dir=str(tmp_path / "towers"))
+    trainer = TowerTrainer(spark, sf001, max_epochs=2, model_dir=str(tmp_path / "towers"))
     history = trainer.fit().collect()
     assert sum(r.kept for r in history) == 1
+    assert history[1].train_loss < history[0].train_loss
     flat, user_emb, item_emb = load_towers(spark, trainer.model_dir)
     again = {(r.side, r.id): r.vector for r in trainer.vectors(flat, user_emb, item_emb).collect()}
     from shelfrank.workspace import VersionedTables
