@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfrank.llm.joins import near
+from shelfrank.llm.turns import word_count
 from shelfrank.workspace import checkpoint_root
 
 GRID = 32
@@ -24,12 +26,6 @@ STEPS = 5
 BLOCK_TOKENS = 4_000_000
 
 
-def tokens_of(text: Column) -> Column:
-    """Words between ASCII spaces and line ends; 0 for null and blank texts."""
-    words = F.trim(F.translate(text, "\t\n\r", "   "))
-    return F.when(F.length(words) > 0, F.length(words) - F.length(F.translate(words, " ", "")) + 1).otherwise(0).cast("long")
-
-
 def _draw(seed: int, turn: Column) -> Column:
     """A document's place in a pass, from 0 up to 1."""
     return F.pmod(F.xxhash64(F.lit(seed), turn.cast("long"), "doc_id"), F.lit(1 << 52)) / float(1 << 52)
@@ -104,7 +100,7 @@ def source_plan(
     passed over once.
     """
     checkpoint_root(documents.sparkSession)
-    sizes = documents.select("doc_id", "source", tokens_of(F.col("text")).alias("n")).checkpoint()
+    sizes = documents.select("doc_id", "source", word_count(F.col("text")).alias("n")).checkpoint()
     sources = sizes.groupBy("source").agg(F.sum("n").alias("tokens")).checkpoint()
     exponent, spent = mixing_exponent(sources.where("tokens > 0"), target_entropy, repetition_limit, budget)
     powers = F.when(F.col("tokens") > 0, F.pow(F.col("tokens").cast("double"), F.lit(exponent))).otherwise(0.0)
@@ -146,22 +142,28 @@ def source_plan(
     )
 
 
-def mix(documents: DataFrame, seed: int = 7, **targets) -> DataFrame:
+def mix(documents: DataFrame, seed: int = 7, marks: bool = True, **targets) -> DataFrame:
     """All columns of ``documents``, each row as often as its source's weight asks for.
 
     Adds ``pass`` (from 0) and ``position`` (0 to 1): ordering by position gives every
-    stretch of the output the same mixture. ``targets`` are those of ``source_plan``.
+    stretch of the output the same mixture. They replace columns of these names; without
+    ``marks`` nothing is added or replaced. ``targets`` are those of ``source_plan``.
     Rows that repeat a doc_id are taken or left together. Needs doc_id, source and text;
     other columns are carried along. An empty table stays empty.
     """
-    plan = source_plan(documents, seed=seed, **targets).checkpoint()
+    plan = near(source_plan(documents, seed=seed, **targets).checkpoint())
     plan = plan.select(F.struct(F.col("source").alias("of"), "repeats", "passes", "cut").alias("_plan"))
     turns = F.col("_plan.passes") + (_draw(seed, F.col("_plan.passes")) < F.col("_plan.cut")).cast("long")
-    return (
+    repeated = (
         documents.join(plan, documents["source"].eqNullSafe(F.col("_plan.of")))
         .withColumn("_turns", turns)
         .where("_turns > 0")
-        .withColumn("pass", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_turns") - 1)))
-        .withColumn("position", (F.col("pass") + _draw(seed, F.col("pass"))) / F.col("_plan.repeats"))
-        .drop("_plan", "_turns")
+        .withColumn("_pass", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_turns") - 1)))
+    )
+    if not marks:
+        return repeated.select(documents.columns)
+    return (
+        repeated.withColumn("position", (F.col("_pass") + _draw(seed, F.col("_pass"))) / F.col("_plan.repeats"))
+        .withColumn("pass", F.col("_pass"))
+        .drop("_plan", "_turns", "_pass")
     )

@@ -5,24 +5,29 @@ stem (its first bytes), so inflected and compounded forms share what was learned
 that span one, two and three words slide over the whole text, each keeps its largest
 response, and a logistic layer turns these into a score between 0 and 1. The network is
 trained in NumPy on a bounded sample of labelled documents; scoring runs in Arrow-batched
-tasks over every document. Thresholds are calibrated by language on documents that the
-training did not see.
+tasks over every document. Thresholds are calibrated by language on all labelled documents
+that the training did not see.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.llm.joins import near
 from shelfrank.llm.text import ALPHANUMERIC, sliced, word_hashes
 from shelfrank.workspace import checkpoint_root
 
-#: Labelled documents that the classifier is fitted on, calibration included.
-SAMPLE_DOCUMENTS = 8192
+#: Labelled documents that the classifier is trained on, and the longest text among them.
+SAMPLE_DOCUMENTS = 6500
+SAMPLE_CHARACTERS = 1_000_000
+#: Steps of the scores between which thresholds are sought.
+SCORE_BINS = 10_000
 BUCKETS = 1 << 24
 STEM_BYTES = 5
 DIMENSIONS = 8
@@ -169,88 +174,90 @@ def train(texts: list[np.ndarray], labels: np.ndarray, seed: int = 11) -> TextCn
     return model
 
 
-def best_threshold(scores: np.ndarray, labels: np.ndarray) -> float:
-    """The cut with the highest F1, in the middle of the scores it separates."""
-    order = np.argsort(-scores, kind="stable")
-    s, hits = scores[order], np.cumsum(labels[order])
-    f1 = 2 * hits / (np.arange(1, len(s) + 1) + labels.sum())
-    f1[:-1][s[:-1] == s[1:]] = -1
-    k = int(f1.argmax())
-    return float((s[k] + (s[k + 1] if k + 1 < len(s) else 0)) / 2)
+def best_threshold(bins: np.ndarray, toxic: np.ndarray, others: np.ndarray) -> float:
+    """The cut with the highest F1 between bins of scores, given how many texts of either kind each holds."""
+    order = np.argsort(-bins)
+    bins, toxic, others = bins[order], toxic[order], others[order]
+    k = int((2 * toxic.cumsum() / ((toxic + others).cumsum() + toxic.sum())).argmax())
+    below = bins[k + 1] + 1 if k + 1 < len(bins) else 0
+    return float(bins[k] + below) / 2 / SCORE_BINS
+
+
+def _calibrated(documents: DataFrame, labels: DataFrame, model: TextCnn) -> dict[str, float]:
+    """Thresholds by language, and under "" that of all languages, from all given labels."""
+    place = F.floor(toxicity(F.col("text"), model, documents) * SCORE_BINS).alias("bin")
+    scored = documents.select("doc_id", "text", F.coalesce("lang", F.lit("")).alias("lang")).join(near(labels), "doc_id").select("lang", "toxic", place)
+    counts = scored.groupBy("lang", "bin").agg(F.count_if(F.col("toxic") == 1).alias("toxic"), F.count_if(F.col("toxic") != 1).alias("others")).checkpoint()
+    enough = F.least(F.sum("toxic"), F.sum("others")) >= LEAST_CALIBRATION
+    languages = counts.where("lang <> ''").groupBy("lang").agg(enough.alias("enough")).where("enough")
+    every = counts.groupBy("bin").agg(F.sum("toxic").alias("toxic"), F.sum("others").alias("others")).toPandas()
+    found = counts.join(languages, "lang").toPandas()
+    cut = lambda rows: best_threshold(*(rows[c].to_numpy(np.int64) for c in ("bin", "toxic", "others")))
+    everyone = cut(every) if min(every["toxic"].sum(), every["others"].sum()) >= LEAST_CALIBRATION else 0.5
+    return {"": everyone} | {lang: cut(rows) for lang, rows in found.groupby("lang")}
 
 
 def fit(documents: DataFrame, labels: DataFrame) -> TextCnn:
-    """Train and calibrate on up to SAMPLE_DOCUMENTS documents that ``labels(doc_id, toxic)`` covers.
+    """Train on some of the documents that ``labels(doc_id, toxic)`` covers and calibrate on all others.
 
-    The sample is drawn by a hash of the id. Rows with a null id or label are ignored.
-    Without labels the model scores every text 0.5 and its thresholds reject nothing.
+    Up to SAMPLE_DOCUMENTS of at most SAMPLE_CHARACTERS are drawn for training by a hash of the
+    id, from four fifths of the labels. Rows with a null id or label are ignored. Without toxic
+    documents to train on, the model scores every text 0.5 and its thresholds reject nothing.
     """
     checkpoint_root(documents.sparkSession)
-    sample = (
-        labels.where("doc_id is not null and toxic is not null")
-        .select("doc_id", F.col("toxic").cast("int").alias("toxic"))
-        .orderBy(F.xxhash64("doc_id", F.lit("sample")), "doc_id")
-        .limit(SAMPLE_DOCUMENTS)
-    )
+    known = labels.where("doc_id is not null and toxic is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    drawn = F.xxhash64("doc_id", F.lit("sample"))
+    sample = known.where(F.pmod(drawn, F.lit(5)) != 0).orderBy(drawn, "doc_id").limit(SAMPLE_DOCUMENTS).checkpoint()
     rows = (
         documents.select("doc_id", "text", "lang").join(F.broadcast(sample), "doc_id")
+        .where(F.coalesce(F.length("text"), F.lit(0)) <= SAMPLE_CHARACTERS)
         .select("text", "lang", "toxic").mapInArrow(_hashed, "lang string, toxic int, words binary").toPandas()
     )
     texts = [np.frombuffer(w, np.int32).reshape(-1, 2) for w in rows["words"]]
     y = rows["toxic"].to_numpy(np.float32) if len(rows) else np.empty(0, np.float32)
-    held = np.array([hash_of % 5 == 0 for hash_of in (len(t) + int(t[:1].sum()) for t in texts)], bool)
-    learn = np.flatnonzero(~held)
-    model = train([texts[i] for i in learn], y[learn])
+    model = train(texts, y)
     if not y.any():
         model.out[:] = model.offset[:] = 0
-    known = model.rows()
-    scores = np.array([model.score(known[t]) for t in texts])
-    enough = lambda at: min(y[at].sum(), (1 - y[at]).sum()) >= LEAST_CALIBRATION
-    lang = rows["lang"].fillna("").to_numpy(object)
-    everyone = best_threshold(scores[held], y[held]) if enough(held) else 0.5 if y.any() else 1.0
-    model.thresholds = {"": everyone}
-    for name in sorted(set(lang)):
-        at = held & (lang == name)
-        if name and enough(at):
-            model.thresholds[name] = best_threshold(scores[at], y[at])
+        model.thresholds = {"": 1.0}
+    else:
+        unused = known.join(F.broadcast(sample.select("doc_id")), "doc_id", "left_anti").checkpoint()
+        model.thresholds = _calibrated(documents, unused, model)
     return model
 
 
-def _scores(shared):
-    def run(batches):
-        model = shared.value
-        rows = model.rows()
-        for batch in sliced(batches):
-            words, offsets = _buckets(batch.column("text"))
+def toxicity(text: Column, model: TextCnn, documents: DataFrame) -> Column:
+    """The score of each text, from 0 to 1; null and empty texts get that of a text without words."""
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+
+    def score(column: pa.Array) -> pa.Array:
+        known, rows, scores = shared.value, _embedding_rows(shared), []
+        for part in sliced([pa.RecordBatch.from_arrays([column], ["text"])]):
+            words, offsets = _buckets(part.column("text"))
             words = rows[words]
-            scores = [model.score(words[lo:hi]) for lo, hi in zip(offsets[:-1], offsets[1:])]
-            names = [c for c in batch.schema.names if c != "text"] if batch.schema.names[-1] == "text" else batch.schema.names
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in names), pa.array(scores, pa.float64())], [*names, "score"]
-            )
+            scores += [known.score(words[lo:hi]) for lo, hi in zip(offsets[:-1], offsets[1:])]
+        return pa.array(scores, pa.float64())
 
-    return run
+    return F.arrow_udf(score, "double")(text)
 
 
-def score_documents(documents: DataFrame, model: TextCnn, keep: list[str]) -> DataFrame:
-    """The ``keep`` columns of every document with its toxicity score and threshold.
+@lru_cache(1)
+def _embedding_rows(shared) -> np.ndarray:
+    return shared.value.rows()
 
-    Null and empty texts get the score of a text without words. A language without a
-    calibrated threshold uses the one of all languages together.
-    """
-    from pyspark.sql.types import DoubleType, StructField, StructType
 
-    shared = documents.sparkSession.sparkContext.broadcast(model)
-    columns = [c for c in keep if c != "text"] + ["text"]
-    if "lang" not in columns:
-        columns.insert(0, "lang")
-    rows = documents.select(columns)
-    fields = rows.schema.fields if "text" in keep else rows.schema.fields[:-1]
-    if "text" in keep:
-        rows = rows.select("text", *[c for c in columns if c != "text"])
-        fields = rows.schema.fields
-    scored = rows.mapInArrow(_scores(shared), StructType([*fields, StructField("score", DoubleType())]))
+def _threshold(model: TextCnn) -> Column:
+    """A language without a threshold of its own uses the one of all languages together."""
     cut = F.lit(model.thresholds[""])
     for name, value in model.thresholds.items():
         cut = F.when(F.col("lang") == name, value).otherwise(cut) if name else cut
-    return scored.select(*keep, "score", cut.alias("threshold"))
+    return cut
+
+
+def score_documents(documents: DataFrame, model: TextCnn, keep: list[str]) -> DataFrame:
+    """The ``keep`` columns of every document with its toxicity ``score`` and ``threshold``."""
+    return documents.select(*keep, toxicity(F.col("text"), model, documents).alias("score"), _threshold(model).alias("threshold"))
+
+
+def accepted(documents: DataFrame, model: TextCnn) -> DataFrame:
+    """The documents that score below their language's threshold, with all their columns, whatever their names."""
+    return documents.where(toxicity(F.col("text"), model, documents) < _threshold(model))

@@ -37,6 +37,15 @@ def test_contaminated(spark, documents):
 def test_mix(documents):
     mixed = mixing.mix(documents, repetition_limit=1.5)
     assert {r["doc_id"] for r in mixed.collect()} == {r["doc_id"] for r in documents.collect()}
+    marked = documents.withColumn("pass", F.lit("p")).withColumn("position", F.lit("q"))
+    plain = mixing.mix(marked, repetition_limit=1.5, marks=False)
+    assert plain.columns == marked.columns and plain.where("pass = 'p' and position = 'q'").count() == mixed.count()
+
+
+def test_source_sizes_are_words(spark):
+    rows = [(1, "a    b", "x"), (2, "\ta\n\n b\x0bc ", "x"), (3, None, "y"), (4, " ", None)]
+    plan = mixing.source_plan(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert {r["source"]: r["tokens"] for r in plan.collect()} == {"x": 5, "y": 0, None: 0}
 
 
 def test_licenses(documents):
@@ -57,6 +66,20 @@ def test_toxicity(spark, documents):
     for known in (labels, labels.limit(0)):
         scored = toxicity.score_documents(documents, toxicity.fit(documents, known), documents.drop("score").columns).collect()
         assert len(scored) == documents.count() and all(0 <= r["score"] <= 1 for r in scored)
+        assert toxicity.accepted(documents, toxicity.fit(documents, known)).columns == documents.columns
+
+
+def test_thresholds_use_every_unused_label(spark, monkeypatch):
+    """Made-up texts; German ones are called toxic for a weaker word."""
+    monkeypatch.setattr(toxicity, "SAMPLE_DOCUMENTS", 300)
+    rows = [(i, f"{'bad worse' if i % 3 == 0 else 'good'} w{i % 11} w{i % 7}", "de" if i % 2 else "en", int(i % 3 == 0)) for i in range(1500)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int")
+    seen, calibrate = [], toxicity._calibrated
+    monkeypatch.setattr(toxicity, "_calibrated", lambda d, labels, m: seen.append(labels.count()) or calibrate(d, labels, m))
+    model = toxicity.fit(table, table.select("doc_id", "toxic"))
+    assert seen == [1200] and set(model.thresholds) == {"", "de", "en"}
+    kept = toxicity.accepted(table, model)
+    assert kept.count() == kept.where("toxic = 0").count() == 1000
 
 
 def test_vectors(spark):
