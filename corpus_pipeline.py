@@ -2,7 +2,12 @@
 
 Every stage takes the session, the documents that the stage before it kept, and the folder
 of the other tables. ``run`` writes each stage's result as Parquet and reads it again, so a
-failure costs one stage at most. All stages but the last return the columns they were given.
+failure costs one stage at most. All stages but the last return the columns they were given,
+whatever further columns there are.
+
+Null texts count as empty: they are scored like a text without words, belong to no group of
+copies and hold no benchmark item. Of equal texts the smallest doc_id stays. Rows that repeat
+a doc_id are kept or dropped together. Empty tables give an empty result.
 """
 
 from __future__ import annotations
@@ -20,7 +25,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that score at or above their language's calibrated toxicity threshold."""
     labels = spark.read.parquet(table_path(sf_dir, "labels"))
     model = toxicity.fit(docs, labels)
-    return toxicity.score_documents(docs, model, docs.columns).where("score < threshold").select(docs.columns)
+    return toxicity.accepted(docs, model)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,7 +41,7 @@ def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat documents of small sources, up to one and a half times; every document stays."""
-    return mixing.mix(docs, repetition_limit=1.5).select(docs.columns)
+    return mixing.mix(docs, repetition_limit=1.5, marks=False)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
