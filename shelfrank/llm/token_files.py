@@ -28,8 +28,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.llm.text import sliced
 
-#: Words whose ids a Python worker remembers. The first ones met stay; they hold the frequent words.
-REMEMBERED = 1_500_000
+#: Words whose ids a Python worker remembers, at about 200 bytes each, also after the job. The first
+#: ones met stay; they hold the frequent words.
+REMEMBERED = 500_000
 PUNCTUATION = b".,;:!?&%$*#"
 NO_ID = -(1 << 63)
 
