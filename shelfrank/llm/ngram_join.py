@@ -13,8 +13,9 @@ therefore taken in two steps that lose no link between groups:
 2. pairs that share a prefix shingle but are still in different components are all
    checked. Pairs inside one component are never enumerated.
 
-Frequent shingles only affect the order, so a missing or inexact count costs time,
-never a link. Lists of frequent shingles are split over tasks.
+All shingles are counted over all documents, in buckets of bounded size. The counts only
+affect the order, so where two shingles share a slot of the table that tasks receive, it
+costs time, never a link. Lists of frequent shingles are split over tasks.
 """
 
 from __future__ import annotations
@@ -32,9 +33,15 @@ from shelfrank.llm.joins import near
 from shelfrank.llm.text import lists, shingle_hashes, sliced, word_hashes
 from shelfrank.workspace import checkpoint_root
 
-#: A shingle counts as frequent when at least this share of documents holds it. With s
-#: shingles per document on average, at most s / FREQUENT_SHARE shingles can be frequent.
-FREQUENT_SHARE = 1e-4
+#: Documents that must hold a shingle before it is moved back in the order.
+REPEATED = 3
+#: Shingles counted in one task, on average, and the bits of a hash that tell them apart.
+BUCKET_SHINGLES = 1 << 21
+BUCKET_BITS = 24
+#: Tasks receive one byte for each of so many slots, filled from at most so many shingles.
+#: When more repeat, those in the fewest documents are left at the front of the order.
+SLOT_BITS = 25
+MOST_RANKED = 1 << 22
 #: Documents in one part of a frequent shingle's list.
 LIST_PART = 4096
 PARTS = 16
@@ -46,38 +53,95 @@ def _sets(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
 
 
 def _summaries(batches):
-    """One row per document, and per batch one row of the shingles seen in several documents."""
+    """Size, content key and counts by hash range of each document's set."""
     edges = (np.arange(1, PARTS, dtype=np.uint64) << np.uint64(60)).astype(np.uint64)
     for batch in batches:
-        sizes, keys, parts, sets = [], [], [], []
+        sizes, keys, parts = [], [], []
         for s in _sets(batch):
             sizes.append(len(s))
             keys.append(hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None)
             parts.append(np.diff(np.searchsorted(s, edges), prepend=0, append=len(s)))
-            sets.append(s)
-        shingles = np.sort(np.concatenate(sets)) if sets else np.empty(0, np.uint64)
-        first = np.flatnonzero(np.diff(shingles, prepend=~shingles[:1]) != 0)
-        seen = np.diff(first, append=len(shingles))
-        again = seen > 1
-        empty = np.empty(0, np.int64)
         yield pa.RecordBatch.from_arrays(
-            [
-                pa.array(batch.column("doc_id").to_pylist() + [None], pa.int64()),
-                pa.array(sizes + [None], pa.int64()),
-                pa.array(keys + [None], pa.binary()),
-                lists(parts + [empty], pa.int32()),
-                lists([empty] * len(sizes) + [shingles[first][again].view(np.int64)], pa.int64()),
-                lists([empty] * len(sizes) + [seen[again]], pa.int64()),
-            ],
-            ["doc_id", "n_shingles", "set_key", "parts", "repeated", "seen"],
+            [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), lists(parts, pa.int32())],
+            ["doc_id", "n_shingles", "set_key", "parts"],
         )
 
 
-def _prefixes(frequent, percent: int):
+def _sorted_counts(keys: np.ndarray, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct values of sorted ``keys`` and the sum of ``seen`` for each."""
+    first = np.flatnonzero(np.diff(keys, prepend=~keys[:1]) != 0)
+    return keys[first], np.add.reduceat(seen, first) if len(first) else seen[:0]
+
+
+def _tallies(bits: int):
+    """Shingles of a batch with their counts, packed into one row for each of 2**bits buckets."""
+
+    def run(batches):
+        for batch in sliced(batches):
+            sets = [*_sets(batch), np.empty(0, np.uint64)]
+            keys = np.sort(np.concatenate(sets)) >> np.uint64(64 - bits - BUCKET_BITS)
+            keys, seen = _sorted_counts(keys, np.ones(len(keys), np.int64))
+            bucket = (keys >> np.uint64(BUCKET_BITS)).astype(np.int32)
+            first = np.flatnonzero(np.diff(bucket, prepend=-1))
+            ends = np.append(first, len(keys))
+            # Sorted high bytes and counts of one shrink to little when they are compressed.
+            packed = [(keys >> np.uint64(16)).astype(np.uint8), keys.astype(np.uint16), np.minimum(seen, 65535).astype(np.uint16)]
+            columns = [
+                pa.Array.from_buffers(
+                    pa.binary(), len(first), [None, pa.py_buffer((ends * p.itemsize).astype(np.int32)), pa.py_buffer(p)]
+                )
+                for p in packed
+            ]
+            yield pa.RecordBatch.from_arrays([pa.array(bucket[first]), *columns], ["bucket", "high", "low", "seen"])
+
+    return run
+
+
+def _ranks(bits: int):
+    """Slots of a bucket's repeated shingles, one row for each power of two in their counts."""
+
+    def run(table):
+        whole = lambda name, kind: np.concatenate([np.frombuffer(v.as_buffer(), kind) for v in table.column(name)])
+        keys = whole("high", np.uint8).astype(np.int64) << 16 | whole("low", np.uint16)
+        order = np.argsort(keys, kind="stable")
+        keys, seen = _sorted_counts(keys[order], whole("seen", np.uint16).astype(np.int64)[order])
+        keys, seen = keys[seen >= REPEATED], seen[seen >= REPEATED]
+        slots = (table.column("bucket")[0].as_py() << BUCKET_BITS | keys) >> (bits + BUCKET_BITS - SLOT_BITS)
+        level = np.log2(seen).astype(np.int32)
+        found = [(int(k), slots[level == k].astype(np.uint32)) for k in np.unique(level)]
+        return pa.table(
+            {
+                "level": pa.array([k for k, _ in found], pa.int32()),
+                "n": pa.array([len(x) for _, x in found], pa.int64()),
+                "slots": pa.array([x.tobytes() for _, x in found], pa.binary()),
+            }
+        )
+
+    return run
+
+
+def _levels(texts: DataFrame, shingles: int) -> np.ndarray:
+    """For each slot of shingle hashes, the binary logarithm of the documents that hold one of them."""
+    bits = max(9, (shingles // BUCKET_SHINGLES).bit_length())
+    tallies = texts.mapInArrow(_tallies(bits), "bucket int, high binary, low binary, seen binary")
+    ranks = tallies.groupBy("bucket").applyInArrow(_ranks(bits), "level int, n long, slots binary").checkpoint()
+    least, room = 64, MOST_RANKED
+    for level, n in sorted(ranks.groupBy("level").agg(F.sum("n")).collect(), reverse=True):
+        room -= n
+        if room < 0:
+            break
+        least = level
+    table = np.zeros(1 << SLOT_BITS, np.uint8)
+    for level, slots in sorted(ranks.where(F.col("level") >= least).select("level", "slots").collect()):
+        table[np.frombuffer(slots, np.uint32)] = level
+    return table
+
+
+def _prefixes(levels, percent: int):
     """Prefix entries of each document in rarest-first order."""
 
     def run(batches):
-        known, counts = (np.frombuffer(b, np.uint64 if i == 0 else np.int64) for i, b in enumerate(frequent.value))
+        table = levels.value
         for batch in sliced(batches):
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
             out = [[], [], [], [], []]
@@ -85,13 +149,9 @@ def _prefixes(frequent, percent: int):
                 n = len(s)
                 if not n:
                     continue
-                count = np.zeros(n, np.int64)
-                if len(known):
-                    at = np.minimum(np.searchsorted(known, s), len(known) - 1)
-                    hit = known[at] == s
-                    count[hit] = counts[at[hit]]
-                keep = np.argsort(count, kind="stable")[: n + 1 - (n * percent + 99) // 100]
-                split = count[keep] // LIST_PART
+                level = table[s >> np.uint64(64 - SLOT_BITS)]
+                keep = np.argsort(level, kind="stable")[: n + 1 - (n * percent + 99) // 100]
+                split = (1 << level[keep].astype(np.int64)) // LIST_PART
                 spread = (int(doc_id) * 0x9E3779B1 & 0x7FFFFFFF) >> 7
                 out[0].append(s[keep].view(np.int64))
                 out[1].append(np.where(split > 0, spread % (split + 1), -1))
@@ -177,32 +237,20 @@ def similar_documents(documents: DataFrame, percent: int = 75) -> DataFrame:
     spark = documents.sparkSession
     checkpoint_root(spark)
     texts = documents.select("doc_id", "text")
-    summary = texts.mapInArrow(
-        _summaries,
-        "doc_id long, n_shingles long, set_key binary, parts array<int>, repeated array<long>, seen array<long>",
-    ).checkpoint()
-    rows = summary.where("n_shingles is not null").select("doc_id", "n_shingles", "set_key", "parts")
-    total = rows.count()
-    frequent = (
-        summary.where("n_shingles is null")
-        .select(F.explode(F.arrays_zip("repeated", "seen")).alias("s"))
-        .groupBy("s.repeated")
-        .agg(F.sum("s.seen").alias("seen"))
-        .where(F.col("seen") >= max(3, int(total * FREQUENT_SHARE)))
-        .toPandas()
-        .sort_values("repeated", key=lambda c: c.astype("int64").to_numpy().view("uint64"))
-    )
-    shared = spark.sparkContext.broadcast(
-        (frequent["repeated"].to_numpy("int64").tobytes(), frequent["seen"].to_numpy("int64").tobytes())
-    )
+    rows = texts.mapInArrow(_summaries, "doc_id long, n_shingles long, set_key binary, parts array<int>").checkpoint()
+    levels = _levels(texts, rows.agg(F.sum("n_shingles")).first()[0] or 0)
+    shared = spark.sparkContext.broadcast(levels)
 
     copies = rows.where("set_key is not null and doc_id is not null")
-    nodes = copies.groupBy("set_key").agg(
-        F.min("doc_id").alias("node"), F.first("n_shingles").alias("n_shingles"), F.first("parts").alias("parts")
-    )
-    member = copies.select("doc_id", "set_key").join(nodes.select("set_key", "node"), "set_key").select("doc_id", "node")
-    member = member.checkpoint()
-    sets = nodes.select("node", "n_shingles", "parts").checkpoint()
+    sets = copies.groupBy("set_key").agg(
+        F.min("doc_id").alias("node"), F.first("n_shingles").alias("n_shingles"), F.first("parts").alias("parts"),
+        F.count(F.lit(1)).alias("copies"),
+    ).checkpoint()
+    # Only sets that occur again need a look for their first document.
+    again = near(sets.where("copies > 1").select("set_key", "node").checkpoint())
+    member = copies.select("doc_id", "set_key").join(again, "set_key", "left")
+    member = member.select("doc_id", F.coalesce("node", "doc_id").alias("node")).checkpoint()
+    sets = sets.select("node", "n_shingles", "parts")
 
     entries = texts.where("doc_id is not null").mapInArrow(
         _prefixes(shared, percent), "shingle long, part int, position int, n int, doc_id long"
