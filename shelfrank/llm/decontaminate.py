@@ -4,7 +4,8 @@ Items and item-sized windows of every document go through the same random walk (
 embedding), after which a few edits change few positions. Samples of those positions are
 hash keys; a window that shares a key with an item of its length is compared with it
 exactly. Rounds of new walks and samples are added until edited copies of the items are
-found with the target recall.
+found with the target recall. Where MOST_ROUNDS do not reach it, as for items of over a
+hundred words, the windows still left are compared with every item of their length.
 
 Only windows that could match are embedded. An item cut into one segment more than the
 edits allowed keeps a segment whole, and each edit removes at most two word pairs; both
@@ -24,7 +25,7 @@ from shelfrank.workspace import checkpoint_root
 
 #: One edit is allowed for this many words of an item.
 WORDS_PER_EDIT = 5
-#: Items with fewer words are too short to tell a copy from chance, and match nothing.
+#: Items with fewer words are too short for edits, and match only word for word.
 LEAST_WORDS = 8
 TARGET_RECALL = 0.98
 SAMPLED = 4
@@ -35,12 +36,17 @@ BLOCK_WORDS = 500_000
 SLOT_BITS = 20
 
 
-def _slots(words: np.ndarray, size: int) -> np.ndarray:
-    """A table slot for each run of ``size`` words."""
+def _runs(words: np.ndarray, size: int) -> np.ndarray:
+    """A hash for each run of ``size`` words."""
     runs = np.zeros(max(len(words) - size + 1, 0), np.uint64)
     for k in range(size):
         runs += words[k : k + len(runs)] * np.uint64(2 * k * k + 6 * k + 3)
-    return (runs * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+    return runs * np.uint64(0x9E3779B97F4A7C15)
+
+
+def _slots(words: np.ndarray, size: int) -> np.ndarray:
+    """A table slot for each run of ``size`` words."""
+    return (_runs(words, size) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
 
 
 class _Round:
@@ -74,6 +80,10 @@ class Items:
     """The search structure over one block of benchmark items."""
 
     def __init__(self, ids: list[int], texts: list[np.ndarray]):
+        self.short: dict[int, dict[int, list[int]]] = {}
+        for i, t in zip(ids, texts):
+            if 0 < len(t) < LEAST_WORDS:
+                self.short.setdefault(len(t), {}).setdefault(int(_runs(t, len(t))[0]), []).append(i)
         kept = [i for i, t in enumerate(texts) if len(t) >= LEAST_WORDS]
         self.ids = [ids[i] for i in kept]
         self.texts = [texts[i] for i in kept]
@@ -89,6 +99,7 @@ class Items:
             segments = np.arange(edits + 1) * m // (edits + 1)
             self.runs[2][_slots(t, 2)] |= np.uint64(1) << self.bit[m]
             self.runs[size][_slots(t, size)[segments]] |= np.uint64(1) << self.bit[m]
+        self.below_target: set[int] = set()
         self.rounds = {m: self._rounds(m, members) for m, members in sorted(self.by_length.items())}
         self.alike = {m: self._alike(m) for m in self.rounds}
 
@@ -120,6 +131,8 @@ class Items:
             rounds.append((walk, keys[order], owner[order]))
             for window, item in _matches(rounds[-1], edited, starts, starts + size):
                 found[window] |= of[window] == item
+        if found.mean() < TARGET_RECALL:
+            self.below_target.add(length)
         return rounds
 
 
@@ -189,6 +202,7 @@ def _find(shared):
                     rows += _of_length(items, m, words, offsets, seeds, pairs)
             ids = batch.column("doc_id")
             found = [(ids[d].as_py(), items.ids[i], int(s), int(e), int(n)) for d, i, s, e, n in rows]
+            found += [(ids[d].as_py(), i, s, e, 0) for d, i, s, e in _word_for_word(items, words, offsets)]
             columns = list(zip(*found)) if found else [[]] * 5
             kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int32())
             yield pa.RecordBatch.from_arrays(
@@ -198,6 +212,20 @@ def _find(shared):
     return run
 
 
+def _word_for_word(items: Items, words, offsets) -> list[tuple[int, int, int, int]]:
+    """(document, item id, first word, end word) wherever a short item stands unchanged."""
+    rows = []
+    for m, known in items.short.items():
+        runs = _runs(words, m)
+        at = np.flatnonzero(np.isin(runs, np.fromiter(known, np.uint64, len(known))))
+        docs = np.searchsorted(offsets, at, "right") - 1
+        inside = at + m <= offsets[docs + 1]
+        for start, doc in zip(at[inside].tolist(), docs[inside].tolist()):
+            first = start - int(offsets[doc])
+            rows += [(doc, item, first, first + m) for item in known[int(runs[start])]]
+    return rows
+
+
 def _starts(items: Items, m: int, offsets, seeds, pairs) -> np.ndarray:
     """Starts of the windows of ``m`` words that could be within reach of an item."""
     edits = m // WORDS_PER_EDIT
@@ -222,6 +250,21 @@ def _starts(items: Items, m: int, offsets, seeds, pairs) -> np.ndarray:
 def _of_length(items: Items, m: int, words, offsets, seeds, pairs) -> list[tuple]:
     starts, edits, rows = _starts(items, m, offsets, seeds, pairs), m // WORDS_PER_EDIT, {}
     tried: set[tuple[int, int]] = set()
+
+    def compare(start: int, doc: int, item: int) -> tuple[int, int] | None:
+        """Note the place where the item stands near ``start``, if it does, and return it."""
+        tried.add((start, item))
+        lo, hi = max(offsets[doc], start - edits), min(offsets[doc + 1], start + m + 2 * edits)
+        if edits_inside(items.texts[item], words[lo:hi])[0] > edits:
+            return None
+        # The window may have cut the copy: place it within a wider stretch.
+        lo, hi = max(offsets[doc], start - m), min(offsets[doc + 1], start + 2 * m)
+        best, end = edits_inside(items.texts[item], words[lo:hi])
+        end += lo
+        _, size = edits_inside(items.texts[item][::-1], words[lo:end][::-1])
+        rows[doc, item, int(end)] = (doc, item, end - size - offsets[doc], end - offsets[doc], best)
+        return end - size, end
+
     for entry in items.rounds[m]:
         if not len(starts):
             break
@@ -231,19 +274,19 @@ def _of_length(items: Items, m: int, words, offsets, seeds, pairs) -> list[tuple
             start, doc = int(starts[window]), int(docs[window])
             if covered[window] and not items.alike[m] or (start, item) in tried:
                 continue
-            tried.add((start, item))
-            lo, hi = max(offsets[doc], start - edits), min(offsets[doc + 1], start + m + 2 * edits)
-            best, end = edits_inside(items.texts[item], words[lo:hi])
-            if best <= edits:
-                # The window may have cut the copy: place it within a wider stretch.
-                lo, hi = max(offsets[doc], start - m), min(offsets[doc + 1], start + 2 * m)
-                best, end = edits_inside(items.texts[item], words[lo:hi])
-                end += lo
-                _, size = edits_inside(items.texts[item][::-1], words[lo:end][::-1])
-                rows[doc, item, int(end)] = (doc, item, end - size - offsets[doc], end - offsets[doc], best)
-                covered |= (starts > end - size - m // 2) & (starts < end - m // 2)
+            if place := compare(start, doc, item):
+                covered |= (starts > place[0] - m // 2) & (starts < place[1] - m // 2)
         if not items.alike[m]:
             starts = starts[~covered]
+    if m in items.below_target:
+        last = (-1, 0)
+        for start, doc in zip(starts.tolist(), (np.searchsorted(offsets, starts, "right") - 1).tolist()):
+            # One comparison also covers the windows that start up to ``edits`` words later.
+            if doc != last[0] or start > last[1] + edits:
+                last = (doc, start)
+                for item in items.by_length[m]:
+                    if (start, item) not in tried:
+                        compare(start, doc, item)
     return list(rows.values())
 
 
@@ -252,9 +295,9 @@ def contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Returns doc_id, item_id, first_word and end_word (words of letters and digits, from 0,
     end exclusive) and edits. A place counts when at most one word in WORDS_PER_EDIT was
-    changed, inserted or deleted; case and punctuation never matter. Null and empty texts
-    and items below LEAST_WORDS words match nothing, repeated items each match, and an
-    empty benchmark gives an empty result.
+    changed, inserted or deleted, and for items below LEAST_WORDS words when none was; case
+    and punctuation never matter. Null and empty texts and items without words match nothing,
+    repeated items each match, and an empty benchmark gives an empty result.
     """
     spark = documents.sparkSession
     checkpoint_root(spark)

@@ -14,6 +14,7 @@ same priority, is marked as suppressed.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from dataclasses import dataclass
 from functools import cache
 
@@ -77,19 +78,23 @@ def scan(text: bytes) -> list[dict]:
         return []
     words = WORDS.findall(text)
     known, line = set(words), b" ".join(words)
+    spaces = np.flatnonzero(np.frombuffer(line, np.uint8) == ord(" "))
     hits = []
     for rule in rules():
         if rule.keyword in known:
-            for m in rule.pattern.finditer(line):
-                first = line.count(b" ", 0, m.start())
-                hits.append((rule, first, first + 1 + line.count(b" ", m.start(), m.end())))
+            places = np.array([m.span() for m in rule.pattern.finditer(line)]).reshape(-1, 2)
+            hits += [(rule, first, last + 1) for first, last in np.searchsorted(spaces, places).tolist()]
     hits.sort(key=lambda h: (-h[0].priority, h[1] - h[2], h[1]))
-    kept: list[tuple[int, int]] = []
+    # Kept intervals that lie in no other, in ascending order of both their ends.
+    starts: list[int] = []
+    ends: list[int] = []
     out = []
     for rule, first, end in hits:
-        inside = any(a <= first and end <= b for a, b in kept)
+        before = bisect_right(starts, first)
+        inside = before > 0 and ends[before - 1] >= end
         if not inside:
-            kept.append((first, end))
+            covered = slice(bisect_left(starts, first), bisect_right(ends, end))
+            starts[covered], ends[covered] = [first], [end]
         out.append(
             {
                 "label": rule.label, "rule": rule.name, "phrase": rule.phrase, "first_word": first,

@@ -1,11 +1,12 @@
 """Every wording that a rule was written for gets past the rule's keyword and the triggers."""
 
+import random
 import re
 
 import pytest
 
 from shelfrank.llm.license_rules import RULES
-from shelfrank.llm.license_scan import scan
+from shelfrank.llm.license_scan import PHRASES, scan
 
 
 #: Other licences use this sentence too, so it counts only in a text that names Apache.
@@ -50,3 +51,19 @@ def test_every_wording_is_found():
 @pytest.mark.parametrize("text, label", [("FreeBSD License", "bsd-2-clause"), ("0BSD License", "0bsd")])
 def test_names_in_one_word(text, label):
     assert [d["label"] for d in scan(text.encode()) if not d["suppressed"]] == [label]
+
+
+def test_intervals_equal_a_plain_comparison():
+    """Places and suppression agree with counting words and comparing all intervals."""
+    rng = random.Random(6)
+    parts = ["mit license", "licensed under the mit license", "apache license version 2 0", "gnu general public license", "the", "see", "licensed under the"]
+    for _ in range(50):
+        text = " ".join(rng.choice(parts) for _ in range(30))
+        kept, words = [], text.split()
+        for hit in scan(text.encode()):
+            place = hit["first_word"], hit["end_word"]
+            assert hit["suppressed"] == any(a <= place[0] and place[1] <= b for a, b in kept)
+            if hit["phrase"]:
+                assert " ".join(words[slice(*place)]) in PHRASES
+            if not hit["suppressed"]:
+                kept.append(place)

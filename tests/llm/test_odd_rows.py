@@ -30,7 +30,7 @@ def test_similar_documents(documents):
 def test_contaminated(spark, documents):
     benchmark = spark.createDataFrame([(1, WORDS), (2, None), (3, ""), (4, "two words")], "item_id long, text string")
     found = {(r["doc_id"], r["item_id"], r["edits"]) for r in decontaminate.contaminated(documents, benchmark).collect()}
-    assert found == ({(1, 1, 0), (2, 1, 0), (3, 1, 0)} if documents.count() else set())
+    assert found == ({(1, 1, 0), (2, 1, 0), (3, 1, 0), (6, 4, 0), (7, 4, 0)} if documents.count() else set())
     assert decontaminate.contaminated(documents, benchmark.limit(0)).count() == 0
 
 
