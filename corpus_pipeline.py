@@ -20,6 +20,9 @@ from shelfrank.llm.joins import without
 from shelfrank.sources.tables import table_path
 from shelfrank.workspace import fresh_dir
 
+#: Shorter benchmark items are common phrases, which clean documents hold too.
+LEAST_COPIED_WORDS = 5
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that score at or above their language's calibrated toxicity threshold."""
@@ -35,8 +38,9 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
-    return without(docs, decontaminate.contaminated(docs, spark.read.parquet(table_path(sf_dir, "benchmark"))))
+    """Drop documents that hold a benchmark item, unless it is a phrase of under LEAST_COPIED_WORDS words."""
+    places = decontaminate.contaminated(docs, spark.read.parquet(table_path(sf_dir, "benchmark")))
+    return without(docs, places.where(F.col("end_word") - F.col("first_word") >= LEAST_COPIED_WORDS))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
