@@ -3,9 +3,9 @@
 A line is cut into one segment more than the edits allowed, so a similar line holds one
 segment unchanged near its place. Every distinct line lists its segments, and looks up those
 substrings of itself that a line of about its length could have as a segment there. Lines
-that meet this way and whose letter pairs differ little are compared by bit-parallel edit
-distance. Equal lines are one line
-from the start, so frequent lines cost no more than others.
+that meet this way and whose letter pairs differ little are compared exactly, bit-parallel
+within a band as wide as the edits allowed. Equal lines are one line from the start, so
+frequent lines cost no more than others.
 """
 
 from __future__ import annotations
@@ -24,9 +24,14 @@ from shelfrank.llm.joins import near
 from shelfrank.llm.text import sliced
 from shelfrank.workspace import checkpoint_root
 
+#: Most edits between two lines, and the characters that the shorter one needs for each.
 EDITS = 2
-#: Shorter lines repeat only when they are equal.
-LEAST_LENGTH = 20
+EDIT_LENGTH = 10
+
+
+def edits_allowed(length: int) -> int:
+    """Edits that a line of this length may be from a longer one; below EDIT_LENGTH only equal lines link."""
+    return min(EDITS, length // EDIT_LENGTH)
 
 
 def line_key(line: str) -> int:
@@ -35,7 +40,8 @@ def line_key(line: str) -> int:
 
 def _segments(length: int) -> list[tuple[int, int]]:
     """Start and end of each segment of a line of this length."""
-    cuts = [i * length // (EDITS + 1) for i in range(EDITS + 2)]
+    parts = edits_allowed(length) + 1
+    cuts = [i * length // parts for i in range(parts + 1)]
     return list(zip(cuts, cuts[1:]))
 
 
@@ -56,10 +62,13 @@ def sought_keys(line: str) -> set[int]:
     places, length = [], len(line)
     for shorter in range(EDITS + 1):
         size = length - shorter
+        edits = edits_allowed(size)
+        if not edits or shorter > edits:
+            continue
         for i, (a, b) in enumerate(_segments(size)):
             # Edits left of the segment move it, and so do those right of it.
-            low = max(0, a - i, a + shorter - (EDITS - i))
-            high = min(length - (b - a), a + i, a + shorter + (EDITS - i))
+            low = max(0, a - i, a + shorter - (edits - i))
+            high = min(length - (b - a), a + i, a + shorter + (edits - i))
             places += [(size, i, at, at + b - a) for at in range(low, high + 1)]
     return _keys(line, places)
 
@@ -77,30 +86,34 @@ def pair_parities(lines: list[str]) -> np.ndarray:
     return np.packbits(odd.astype(bool), axis=1).view(np.int64).ravel()
 
 
-def within(x: str, y: str, most: int = EDITS) -> bool:
-    """Whether two lines are at most ``most`` edits apart."""
+def within(x: str, y: str) -> bool:
+    """Whether two lines are no more edits apart than the shorter one allows.
+
+    Bit t of ``reach[e]`` says that, with e edits, the part of ``y`` read so far can end as many
+    places from its own position in ``x`` as t lies from the middle of the band.
+    """
+    most = edits_allowed(min(len(x), len(y)))
+    if abs(len(x) - len(y)) > most:
+        return False
     start, end = 0, 0
     while start < min(len(x), len(y)) and x[start] == y[start]:
         start += 1
     while end < min(len(x), len(y)) - start and x[-1 - end] == y[-1 - end]:
         end += 1
     x, y = x[start : len(x) - end], y[start : len(y) - end]
-    if not x or not y:
-        return max(len(x), len(y)) <= most
-    places: dict[str, int] = {}
-    for i, c in enumerate(x):
-        places[c] = places.get(c, 0) | 1 << i
-    full, top, up, down, distance = (1 << len(x)) - 1, 1 << (len(x) - 1), (1 << len(x)) - 1, 0, len(x)
+    band = 2 * most + 1
+    padded = [None] * most + list(x) + [None] * band
+    reach = [((2 << e) - 1) << most for e in range(most + 1)]
     for j, c in enumerate(y):
-        match = places.get(c, 0)
-        same = (((match & up) + up) ^ up | match | down) & full
-        more, less = down | ~(same | up) & full, up & same
-        distance += bool(more & top) - bool(less & top)
-        if distance - (len(y) - j - 1) > most:
+        same = sum(1 << t for t, d in enumerate(padded[j : j + band]) if d == c)
+        new = [reach[0] & same]
+        for e in range(1, most + 1):
+            changed, added, left_out = reach[e - 1], reach[e - 1] >> 1, new[e - 1] << 1
+            new.append((reach[e] & same | changed | added | left_out) & (1 << band) - 1)
+        if not new[most]:
             return False
-        more, less = (more << 1 | 1) & full, less << 1 & full
-        up, down = less | ~(same | more) & full, same & more
-    return distance <= most
+        reach = new
+    return bool(reach[most] >> (len(x) - len(y) + most) & 1)
 
 
 def _lines(batches):
@@ -119,7 +132,7 @@ def _lines(batches):
 def _signed(keys_of, names):
     def run(batches):
         for batch in sliced(batches):
-            lines = list({x for t in batch.column("text").to_pylist() for x in (t or "").split("\n") if len(x) >= LEAST_LENGTH and x.strip()})
+            lines = list({x for t in batch.column("text").to_pylist() for x in (t or "").split("\n") if edits_allowed(len(x)) and x.strip()})
             found = [keys_of(line) for line in lines]
             counts = [len(keys) for keys in found]
             parts = np.fromiter(chain.from_iterable(found), np.int64, sum(counts))
@@ -132,7 +145,7 @@ def _signed(keys_of, names):
 
 def _texts(batches):
     for batch in sliced(batches):
-        seen = {x for t in batch.column("text").to_pylist() for x in (t or "").split("\n") if len(x) >= LEAST_LENGTH}
+        seen = {x for t in batch.column("text").to_pylist() for x in (t or "").split("\n") if edits_allowed(len(x))}
         yield pa.RecordBatch.from_arrays([pa.array(map(line_key, seen), pa.int64()), pa.array(seen, pa.string())], ["key", "text"])
 
 
@@ -145,7 +158,8 @@ def _close(batches):
 def repeated_lines(documents: DataFrame) -> DataFrame:
     """(doc_id, n_lines, repeated, linked) for each document of ``documents(doc_id, text)``.
 
-    ``linked`` has every line that equals another or is at most EDITS edits from it: its number
+    ``linked`` has every line that equals another or is at most EDITS edits from it, with
+    EDIT_LENGTH characters of the shorter line for each edit: its number
     (from 0), ``first_doc`` and ``first_line``, which name the first line of its class, and
     ``links``, the number of such other lines. Lines are of one class if a chain of links joins
     them; order is by doc_id, then line. ``repeated`` lists the numbers of linked lines that are
@@ -157,7 +171,9 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     listed = texts.mapInArrow(_signed(listed_keys, ["part", "b", "y"]), "part long, b long, y long").distinct()
     sought = texts.mapInArrow(_signed(sought_keys, ["part", "a", "x"]), "part long, a long, x long")
     changed = F.bit_count(F.col("x").bitwiseXOR(F.col("y")))
-    pairs = sought.join(listed, "part").where("a <> b").where(changed <= 4 * EDITS)
+    # The high bits of ``part`` are the length of the shorter line.
+    edits = F.least(F.lit(EDITS), F.floor(F.shiftright("part", 40) / EDIT_LENGTH))
+    pairs = sought.join(listed, "part").where("a <> b").where(changed <= 4 * edits)
     pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().checkpoint()
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct().checkpoint()
     known = texts.mapInArrow(_texts, "key long, text string").join(near(wanted), "key", "left_semi").distinct()

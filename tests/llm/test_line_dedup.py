@@ -1,8 +1,9 @@
 """Signatures lose no close pair of lines, and the distance agrees with the plain recurrence."""
 
 import random
+import time
 
-from shelfrank.llm.line_dedup import EDITS, listed_keys, pair_parities, repeated_lines, sought_keys, within
+from shelfrank.llm.line_dedup import edits_allowed, listed_keys, pair_parities, repeated_lines, sought_keys, within
 
 
 def plain(x, y):
@@ -25,15 +26,16 @@ def edited(line, n, rng):
 def test_close_lines_meet():
     rng = random.Random(5)
     for _ in range(3000):
-        x = "".join(rng.choice("ab c") for _ in range(rng.randint(20, 40)))
+        x = "".join(rng.choice("ab c") for _ in range(rng.randint(8, 40)))
         y = edited(x, rng.randint(0, 4), rng)
-        close = plain(x, y) <= 2
+        edits = edits_allowed(min(len(x), len(y)))
+        close = plain(x, y) <= edits
         assert within(x, y) == close
-        if close:
+        if close and x != y:
             longer, shorter = (x, y) if len(x) >= len(y) else (y, x)
             assert sought_keys(longer) & listed_keys(shorter)
             old, new = pair_parities([x, y]).tolist()
-            assert ((old ^ new) & (1 << 64) - 1).bit_count() <= 4 * EDITS
+            assert ((old ^ new) & (1 << 64) - 1).bit_count() <= 4 * edits
 
 
 def test_repeated_lines(spark):
@@ -66,3 +68,23 @@ def test_edited_lines_of_one_document_set(spark):
     documents = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
     assert {r["doc_id"] for r in repeated_lines(documents).collect() if r["repeated"]} == expected
     assert 0 < len(expected) < len(lines) - 1
+
+
+def test_short_lines_one_edit_apart(spark):
+    rows = [(1, "Read more about us\nContact"), (2, "Read more about us!\nContacts"), (3, "Read more about us!!!")]
+    found = {r["doc_id"]: r["repeated"] for r in repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {1: [], 2: [0], 3: []}
+
+
+def test_empty_table_and_clashing_columns(spark):
+    rows = spark.createDataFrame([(1, "x", 5, "the same line"), (2, "y", 6, "the same line")], "doc_id long, key string, line int, text string")
+    assert [r["repeated"] for r in repeated_lines(rows).orderBy("doc_id").collect()] == [[], [0]]
+    assert repeated_lines(rows.limit(0)).count() == 0
+
+
+def test_very_long_lines_take_linear_time():
+    middle = "long line " * 40_000
+    started = time.monotonic()
+    assert within(f"a{middle}b", f"c{middle}d")
+    assert not within(f"a{middle}bb", f"c{middle}dd")
+    assert time.monotonic() - started < 10
