@@ -50,3 +50,33 @@ def test_few_rows_leave_the_blocks(spark):
     assert vs.block_candidates(queries, items, 20, "user", "item").count() == 50 * 20
     none = queries.limit(0)
     assert vs.blocked_topk(none, items, 20, "user", "item").count() == vs.blocked_topk(queries, items.limit(0), 20, "user", "item").count() == 0
+
+
+def test_a_query_with_several_keys_is_searched_once(made_up):
+    queries, items, scores = made_up
+    cells, first = np.arange(6000) % 7 % 3, np.arange(300) % 3
+    allowed = (cells[None] == first[:, None]) | (cells[None] == (first[:, None] + 1) % 3)
+    both = queries.selectExpr("user", "vector", "array(cell, (cell + 1) % 3) as cell")
+    assert vs.block_candidates(both, items, 25, "user", "item", "cell").count() == 300 * 25
+    for sizes in ({}, {"query_block_bytes": 3000, "item_block_bytes": 40000}):
+        found = {tuple(r) for r in vs.blocked_topk(both, items, 25, "user", "item", "cell", **sizes).collect()}
+        assert found == plain(scores, 25, allowed)
+
+
+def test_each_query_gets_as_many_items_as_it_wants(made_up):
+    queries, items, scores = made_up
+    some = queries.selectExpr("user", "vector", "int(substring(user, 2)) % 40 + 1 as wanted")
+    expected = {row for row in plain(scores, 40) if row[1] <= int(row[0][1:]) % 40 + 1}
+    assert {tuple(r) for r in vs.broadcast_topk(some, items, 40, "user", "item", k_col="wanted").collect()} == expected
+    for sizes in ({}, {"item_block_bytes": 40000}):
+        assert {tuple(r) for r in vs.blocked_topk(some, items, 40, "user", "item", k_col="wanted", **sizes).collect()} == expected
+
+
+def test_single_precision_vectors_with_divisors(spark):
+    random = np.random.RandomState(3)
+    q, i = random.randn(40, 8).astype("float32"), random.randn(3000, 8).astype("float32")
+    rows = lambda name, m: spark.createDataFrame([(f"{name}{n:05}", v.tolist(), 2.0 + n) for n, v in enumerate(m)], f"{name} string, v array<float>, by double")
+    found = vs.blocked_topk(rows("u", q), rows("i", i), 20, "u", "i", vector_col="v", scale_col="by", item_block_bytes=30000).orderBy("u", "rank").collect()
+    scores = (q / (2.0 + np.arange(40.0))[:, None]) @ (i / (2.0 + np.arange(3000.0))[:, None]).T
+    assert [r["i"] for r in found] == [f"i{n:05}" for row in scores for n in np.argsort(-row)[:20]]
+    assert np.allclose([r["score"] for r in found], np.sort(-scores, axis=1)[:, :20].ravel() * -1, atol=1e-12)
