@@ -1,8 +1,11 @@
 """Blocked vector search against one plain sort, with many equal scores."""
 
+from types import SimpleNamespace
+
 import numpy as np
 import pytest
 
+from shelfrank.jobs import serving
 from shelfrank.operators import vector_search as vs
 
 
@@ -80,3 +83,17 @@ def test_single_precision_vectors_with_divisors(spark):
     scores = (q / (2.0 + np.arange(40.0))[:, None]) @ (i / (2.0 + np.arange(3000.0))[:, None]).T
     assert [r["i"] for r in found] == [f"i{n:05}" for row in scores for n in np.argsort(-row)[:20]]
     assert np.allclose([r["score"] for r in found], np.sort(-scores, axis=1)[:, :20].ravel() * -1, atol=1e-12)
+
+
+def test_a_long_request_does_not_lengthen_the_search_for_others(made_up, spark, monkeypatch):
+    queries, items, scores = made_up
+    searched = []
+    search = serving.exact_topk
+    monkeypatch.setattr(serving, "exact_topk", lambda *args, **options: searched.append(search(*args, **options)) or searched[-1])
+    vectors = SimpleNamespace(users=queries.withColumnRenamed("user", "user_ref"), items=items.withColumnRenamed("item", "asin"))
+    asked = [(1, "u1", 3), (2, "u1", 5), (3, "u2", 500)]
+    warm = spark.createDataFrame(asked, "request_id long, vector_ref string, num_candidates int").selectExpr("*", "current_timestamp() as received_at", "10 as num_results")
+    found = {(r["request_id"], r["rank"], r["asin"]) for r in serving.Serving.retrieved(SimpleNamespace(vectors=vectors), warm).collect()}
+    best = {row[:2]: row[2] for row in plain(scores[:3], 500)}
+    assert found == {(request, rank, best[user, rank]) for request, user, n in asked for rank in range(1, n + 1)}
+    assert searched[0].count() == 5 + 500
