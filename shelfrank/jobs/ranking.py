@@ -12,7 +12,7 @@ from shelfrank.jobs.retrieval import Vectors
 from shelfrank.operators.metrics import log_loss, roc_auc
 from shelfrank.plans import ranking as rk
 from shelfrank.plans.pipeline import Pipeline
-from shelfrank.workspace import VersionedTables, job_root, new_run_id
+from shelfrank.workspace import VersionedTables, job_root, new_run_id, stored
 
 
 class Ranking:
@@ -26,7 +26,7 @@ class Ranking:
 
     @cached_property
     def negatives(self) -> DataFrame:
-        return rk.sample_negatives(self.p.train, self.p.item_features).checkpoint(eager=True)
+        return stored(rk.sample_negatives(self.p.train, self.p.item_features), "negatives")
 
     @cached_property
     def candidates(self) -> DataFrame:

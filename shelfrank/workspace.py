@@ -69,6 +69,17 @@ def fresh_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/shelfrank/scratch/{job}/{new_run_id()}"
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` computed once, for several readers.
+
+    Unlike a checkpoint, which keeps whole rows as they lie in memory, the file is compressed
+    by column, and readers fetch only the columns that they use.
+    """
+    path = fresh_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 class VersionedTables:
     """A folder of named Parquet tables, each replaced atomically by a new version.
 
