@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfrank.plans import ranking as rk
+from shelfrank.plans import retrieval as ret
 from shelfrank.plans.features import USER_FEATURES
 
 
@@ -33,3 +34,12 @@ def test_candidates_move_once_to_items_and_once_to_users(spark, only_shuffled_jo
     assert len(rows) == 60
     assert all(r["has_user"] == (r["user_ref"] != "5") and r["has_item"] == (r["asin"] != "6") for r in rows)
     assert top.count() == 18
+
+
+def test_recall_joins_one_row_per_user(spark, only_shuffled_joins):
+    schema = "user_ref string, asin string"
+    exact = spark.createDataFrame([("a", "1"), ("a", "2"), ("b", "1"), ("b", "3"), ("c", "1")], schema)
+    approx = spark.createDataFrame([("a", "2"), ("a", "9"), ("b", "3"), ("b", "1")], schema)
+    recall = ret.recall_against(ret.item_lists(approx), ret.item_lists(exact))
+    assert "hashpartitioning(user_ref" in recall._jdf.queryExecution().executedPlan().toString()
+    assert recall.first()["recall"] == pytest.approx(0.5)
