@@ -1,8 +1,10 @@
 """Steps over many rows move them no more often than needed, with unchanged results."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from shelfrank.jobs.tower_training import _mean_by_id
 from shelfrank.plans import ranking as rk
 from shelfrank.plans import retrieval as ret
 from shelfrank.plans.features import USER_FEATURES
@@ -36,6 +38,18 @@ def test_candidates_move_once_to_items_and_once_to_users(spark, only_shuffled_jo
     assert top.count() == 18
 
 
+def test_embedding_updates_are_averaged_without_taking_arrays_apart(spark):
+    rng = np.random.default_rng(3)
+    updates = [("user" if i % 2 else "item", i % 5, rng.standard_normal(6).tolist(), float(1 + i % 3)) for i in range(40)]
+    mean = _mean_by_id(spark.createDataFrame(updates, "kind string, key bigint, values array<double>, weight double"))
+    assert "Generate" not in mean._jdf.queryExecution().optimizedPlan().toString()
+    found = {(r["kind"], r["key"]): r["values"] for r in mean.collect()}
+    assert len(found) == 10
+    for (kind, key), values in found.items():
+        same = [u for u in updates if u[:2] == (kind, key)]
+        assert np.allclose(values, np.average([u[2] for u in same], axis=0, weights=[u[3] for u in same]))
+
+
 def test_recall_joins_one_row_per_user(spark, only_shuffled_joins):
     schema = "user_ref string, asin string"
     exact = spark.createDataFrame([("a", "1"), ("a", "2"), ("b", "1"), ("b", "3"), ("c", "1")], schema)
