@@ -2,12 +2,14 @@
 
 import numpy as np
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from shelfrank.jobs.tower_training import _mean_by_id
+from shelfrank.jobs.tower_training import _mean_by_id, _shard_embeddings
 from shelfrank.plans import ranking as rk
 from shelfrank.plans import retrieval as ret
 from shelfrank.plans.features import USER_FEATURES
+from shelfrank.workspace import passing_dir
 
 
 @pytest.fixture
@@ -50,6 +52,24 @@ def test_embedding_updates_are_averaged_without_taking_arrays_apart(spark):
         assert np.allclose(values, np.average([u[2] for u in same], axis=0, weights=[u[3] for u in same]))
 
 
+def test_a_shard_gets_each_embedding_row_once(spark):
+    rows = spark.createDataFrame([(s, n % 3, n % 2) for s in (0, 1) for n in range(12)], "shard bigint, user_id bigint, item_id bigint")
+    table = spark.range(5).select("id", *[F.array(F.col("id").cast("double")).alias(c) for c in ("emb", "m", "v")])
+    found = [(r["of_shard"], r["side"], r["id"], r["emb"]) for r in _shard_embeddings(rows, table, table).collect()]
+    assert sorted(found) == [(s, side, i, [float(i)]) for s in (0, 1) for side, n in (("i", 2), ("u", 3)) for i in range(n)]
+
+
+def test_tables_of_one_epoch_go_with_it(spark, tmp_path):
+    kept = tmp_path / "kept"
+    spark.range(3).write.parquet(str(kept))
+    with passing_dir(spark, "test") as folder:
+        spark.range(3).write.parquet(f"{folder}/rows")
+        assert spark.read.parquet(f"{folder}/rows").count() == 3
+    with pytest.raises(AnalysisException):
+        spark.read.parquet(f"{folder}/rows")
+    assert spark.read.parquet(str(kept)).count() == 3
+
+
 def test_recall_joins_one_row_per_user(spark, only_shuffled_joins):
     schema = "user_ref string, asin string"
     exact = spark.createDataFrame([("a", "1"), ("a", "2"), ("b", "1"), ("b", "3"), ("c", "1")], schema)
