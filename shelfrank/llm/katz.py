@@ -8,8 +8,9 @@ A word's own probability is add-one smoothed, which leaves a share for unknown w
 No task holds the tables. They are cut into parts by hash, more of them for a larger corpus,
 and a part is stored as a row of packed arrays. A pair lies in the part of its second word, so
 that the word's own count is known there; the pairs of common words are spread over all parts.
-Texts are dealt into blocks by id; each block asks every part for the distinct words and pairs
-it holds, and the answers meet its texts in one co-grouped task.
+Texts are dealt into blocks by id and travel compressed, those with neighbouring ids together.
+Each block asks every part for the distinct words and pairs it holds, and the answers meet its
+texts in one co-grouped task.
 """
 
 from __future__ import annotations
@@ -30,6 +31,11 @@ SHARE = 1e-5
 #: Pairs seen more often are not discounted.
 RELIABLE = 5
 BLOCK_DOCUMENTS = 4096
+#: Documents whose ids differ only in so many low bits share a block.
+NEAR_BITS = 6
+#: Low bits that pairs' hashes do without. A part holds some 2**20 pairs, so an unseen pair is
+#: taken for one of them once in 2**36 times.
+SPARED_BITS = np.uint64(8)
 #: Tokens of the corpus for each part of the tables.
 PART_TOKENS = 1 << 20
 #: Text whose tokens a task looks up at a time.
@@ -41,6 +47,7 @@ WORD, PAIR = 1, 2
 CONTEXT = np.dtype([("count", "i8"), ("after", "i8"), ("seen", "i8", RELIABLE + 1)])
 ANSWER = np.dtype([("count", "i8"), ("weight", "f4")])
 TABLE = "kind int, part long, keys binary, data binary"
+TEXTS = pa.schema([("doc_id", pa.int64()), ("text", pa.string())])
 
 
 @dataclass
@@ -71,7 +78,7 @@ def _contexts(tokens: np.ndarray) -> np.ndarray:
 
 
 def _pair_keys(context: np.ndarray, word: np.ndarray) -> np.ndarray:
-    return mix(context * np.uint64(0x9E3779B97F4A7C15) + word)
+    return mix(context * np.uint64(0x9E3779B97F4A7C15) + word) >> SPARED_BITS
 
 
 def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -236,6 +243,19 @@ def _left(n: np.ndarray, model: KatzModel) -> np.ndarray:
     return np.where(n <= RELIABLE, model.left[np.minimum(n, RELIABLE)], n)
 
 
+def _packed(batches):
+    """The texts of each block in a slice, compressed into one row."""
+    for batch in sliced(batches):
+        texts = pa.RecordBatch.from_arrays([batch.column(f.name).cast(f.type) for f in TEXTS], schema=TEXTS)
+        dealt = list(_dealt(batch.column("block").to_numpy()))
+        packed = [_pack(np.frombuffer(texts.take(pa.array(at)).serialize(), np.uint8)) for _, at in dealt]
+        yield pa.RecordBatch.from_arrays([pa.array([b for b, _ in dealt], pa.int64()), pa.array(packed, pa.binary())], ["block", "texts"])
+
+
+def _unpacked(rows: pa.Table) -> pa.Table:
+    return pa.Table.from_batches([pa.ipc.read_record_batch(pa.py_buffer(_unpack(x.as_py(), np.uint8)), TEXTS) for x in rows.column("texts")], TEXTS)
+
+
 def _wanted(texts: pa.Table, model: KatzModel) -> list[tuple[int, np.ndarray, list[tuple[int, np.ndarray]]]]:
     """The distinct words and pairs of a block, sorted, and their places by part."""
     words, pairs, parts = [], [], []
@@ -252,9 +272,10 @@ def _wanted(texts: pa.Table, model: KatzModel) -> list[tuple[int, np.ndarray, li
 
 
 def _asked(shared):
-    def run(texts: pa.Table) -> pa.Table:
-        block = texts.column("block")[0].as_py()
-        rows = [(block, kind, p, _pack_keys(keys[at])) for kind, keys, dealt in _wanted(texts, shared.value) for p, at in dealt]
+    def run(packed: pa.Table) -> pa.Table:
+        block = packed.column("block")[0].as_py()
+        wanted = _wanted(_unpacked(packed), shared.value)
+        rows = [(block, kind, p, _pack_keys(keys[at])) for kind, keys, dealt in wanted for p, at in dealt]
         return _rows(rows, ["block", "kind", "part", "keys"])
 
     return run
@@ -288,8 +309,9 @@ def _looked_up(shared):
 
 
 def _answered(shared):
-    def run(texts: pa.Table, answers: pa.Table) -> pa.Table:
+    def run(packed: pa.Table, answers: pa.Table) -> pa.Table:
         model: KatzModel = shared.value
+        texts = _unpacked(packed)
         given = {(r["kind"], r["part"]): r["data"] for r in answers.to_pylist()}
         (_, words, word_parts), (_, pairs, pair_parts) = _wanted(texts, model)
         about, times = np.empty(len(words), ANSWER), np.empty(len(pairs), np.int64)
@@ -324,7 +346,8 @@ def score(documents: DataFrame, model: KatzModel) -> DataFrame:
     spark = documents.sparkSession
     blocks = 1 + documents.count() // BLOCK_DOCUMENTS
     shared = spark.sparkContext.broadcast(model)
-    texts = documents.select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).alias("block"))
+    block = F.pmod(F.xxhash64(F.shiftright("doc_id", NEAR_BITS)), F.lit(blocks)).alias("block")
+    texts = documents.select("doc_id", "text", block).mapInArrow(_packed, "block long, texts binary")
     asked = texts.groupBy("block").applyInArrow(_asked(shared), "block long, kind int, part long, keys binary")
     words = spark.read.schema(TABLE).parquet(f"{model.folder}/words")
     pairs = spark.read.schema(TABLE).parquet(f"{model.folder}/pairs").where(F.col("kind") == PAIR)
