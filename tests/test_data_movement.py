@@ -1,13 +1,17 @@
 """Steps over many rows move them no more often than needed, with unchanged results."""
 
+from types import SimpleNamespace
+
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from shelfrank.jobs.tower_training import _mean_by_id, _shard_embeddings
+from shelfrank.jobs.tower_training import _mean_by_id, _shard_embeddings, _shard_trainer
 from shelfrank.plans import ranking as rk
 from shelfrank.plans import retrieval as ret
+from shelfrank.plans import two_tower as tt
 from shelfrank.plans.features import USER_FEATURES
 from shelfrank.workspace import passing_dir
 
@@ -59,6 +63,19 @@ def test_a_shard_gets_each_embedding_row_once(spark):
     assert sorted(found) == [(s, side, i, [float(i)]) for s in (0, 1) for side, n in (("i", 2), ("u", 3)) for i in range(n)]
 
 
+def test_shards_in_one_worker_start_from_the_same_weights():
+    rng = np.random.default_rng(3)
+    flat = tt.flatten(tt.init_params(3))
+    shared = SimpleNamespace(value=(flat, np.zeros_like(flat), np.zeros_like(flat)))
+    rows = pd.DataFrame({"shard": 0, "batch": 0, "_pos": range(8), "user_id": [0, 1] * 4, "item_id": [0, 1, 2, 3] * 2})
+    rows["user_features"], rows["item_features"] = (list(rng.random((8, n))) for n in (tt.N_USER_FEATURES, tt.N_ITEM_FEATURES))
+    table = [(side, i, *rng.random((3, tt.EMB_DIM))) for side, n in (("u", 2), ("i", 4)) for i in range(n)]
+    embeddings = pd.DataFrame(table, columns=["side", "id", "emb", "m", "v"])
+    train = _shard_trainer(shared, {"seed": 1, "epoch": 0, "lr": 0.1, "t0": 0})
+    first, second = train(rows, embeddings), train(rows, embeddings)
+    assert first["values"].tolist() == second["values"].tolist()
+
+
 def test_tables_of_one_epoch_go_with_it(spark, tmp_path):
     kept = tmp_path / "kept"
     spark.range(3).write.parquet(str(kept))
