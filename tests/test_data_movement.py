@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from shelfrank import workspace
 from shelfrank.jobs.tower_training import _mean_by_id, _shard_embeddings, _shard_trainer
 from shelfrank.plans import ranking as rk
 from shelfrank.plans import retrieval as ret
@@ -94,3 +95,14 @@ def test_recall_joins_one_row_per_user(spark, only_shuffled_joins):
     recall = ret.recall_against(ret.item_lists(approx), ret.item_lists(exact))
     assert "hashpartitioning(user_ref" in recall._jdf.queryExecution().executedPlan().toString()
     assert recall.first()["recall"] == pytest.approx(0.5)
+
+
+def test_every_core_gets_its_share_of_the_training_matrix(spark, monkeypatch):
+    monkeypatch.setattr(workspace, "PASS_BYTES", 256 * 1024, raising=False)
+    seen = []
+    monkeypatch.setattr(rk, "fit_ranker", lambda matrix, *_: seen.append(matrix))
+    row = [F.rand(i).alias(c) for i, c in enumerate(rk.FEATURE_NAMES)] + [(F.col("id") % 2).cast("int").alias("label")]
+    most, few = spark.range(0, 60000, 1, 1).select(row), spark.range(0, 160, 1, 16).select(row)
+    rk.train_ranker(most.union(few), few, max_trees=1, losses_by_tree=lambda *_: [1.0])
+    sizes = [r["count"] for r in seen[0].groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 60160 and max(sizes) < 60160 / 8
