@@ -4,7 +4,8 @@ Pairs are scored in NumPy (BLAS) inside tasks and only each query's best k per
 block of items leave a task, so no all-pairs table ever exists.
 
 - ``broadcast_topk``: the item matrix is broadcast to every task when its size
-  (rows x dimension x 8 bytes) is under a budget checked before collecting it.
+  (rows x dimension x 8 bytes, or 4 in single precision) is under a budget checked before
+  collecting it. Only the queries are shuffled, once.
 - ``blocked_topk``: the general path. Queries and items are hashed into blocks of bounded
   bytes, and every pair of blocks is one group. Where all items fit one block, a query's
   results are final when they leave the task; otherwise a ``row_number`` merge keeps the
@@ -21,6 +22,7 @@ Ties are broken by item id ascending, so results are deterministic and exact.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +35,7 @@ from shelfrank.operators.partitioning import spread
 
 DEFAULT_BROADCAST_BYTES = 128 * 1024 * 1024
 # Bytes of vectors in one block of queries and one of items.
-QUERY_BLOCK_BYTES = 32 * 1024 * 1024
+QUERY_BLOCK_BYTES = 64 * 1024 * 1024
 ITEM_BLOCK_BYTES = 128 * 1024 * 1024
 # Queries and items whose scores are held at once.
 STEP_QUERIES = 512
@@ -47,16 +49,27 @@ STEP_EXACT = 16384
 
 
 class Vectors:
-    """Vectors with their divisors: rows in full precision on demand, all in single precision."""
+    """Vectors with their divisors: rows in full precision, and all in single precision, on demand."""
 
     def __init__(self, raw: np.ndarray, scale: np.ndarray | None = None):
         self.raw, self.scale = raw, scale
-        self.near = np.empty(raw.shape, "float32")
-        self.length = np.zeros(len(raw))
-        for start in range(0, len(raw), STEP_EXACT):
-            rows = np.arange(start, min(start + STEP_EXACT, len(raw)))
-            exact = self.rows(rows)
-            self.near[rows], self.length[rows] = exact, np.sqrt(np.einsum("ij,ij->i", exact, exact))
+
+    @cached_property
+    def near(self) -> np.ndarray:
+        found = np.empty(self.raw.shape, "float32")
+        for rows in self._steps():
+            found[rows] = self.rows(rows)
+        return found
+
+    @cached_property
+    def longest(self) -> float:
+        """The largest length of a vector."""
+        exact = (self.rows(rows) for rows in self._steps())
+        return max((np.sqrt(np.einsum("ij,ij->i", x, x)).max() for x in exact), default=0.0)
+
+    def _steps(self) -> Iterator[np.ndarray]:
+        for start in range(0, len(self.raw), STEP_EXACT):
+            yield np.arange(start, min(start + STEP_EXACT, len(self.raw)))
 
     def rows(self, places: np.ndarray) -> np.ndarray:
         found = self.raw[places].astype("float64", copy=False)
@@ -95,7 +108,7 @@ def _best(queries: np.ndarray, items: Vectors, tie: np.ndarray, k: int, tiles: l
     n, d = queries.shape
     near = queries.astype("float32")
     # Twice the largest error of a product in single precision.
-    slack = (2.0 * (d + 8) * 2.0**-23 * np.sqrt(np.einsum("ij,ij->i", queries, queries)) * items.length.max(initial=0)).astype("float32")
+    slack = (2.0 * (d + 8) * 2.0**-23 * np.sqrt(np.einsum("ij,ij->i", queries, queries)) * items.longest).astype("float32")
     bar = np.full(n, -np.inf, "float32")
     buffer = np.empty(n * STEP_ITEMS, "float32")
     kept, fresh, waiting = [np.empty(0, "int64"), np.empty(0, "int64"), np.empty(0, "float32")], [], 0
@@ -168,6 +181,15 @@ def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.concatenate(parts) if parts else np.zeros((0, 0))
 
 
+def _width(vectors: T.StructField) -> int:
+    """Bytes of one element of a vector column."""
+    return 4 if vectors.dataType.elementType == T.FloatType() else 8
+
+
+def _divisors(rows: pa.Table | pa.RecordBatch) -> np.ndarray | None:
+    return None if rows.column("s").null_count else rows.column("s").to_numpy()
+
+
 def _ranked(pairs: DataFrame, query_col: str, item_col: str) -> DataFrame:
     w = Window.partitionBy(query_col).orderBy(F.col("score").desc(), F.col(item_col))
     return pairs.withColumn("rank", F.row_number().over(w)).where("rank <= _k")
@@ -182,33 +204,37 @@ def broadcast_topk(
     vector_col: str = "vector",
     max_bytes: int = DEFAULT_BROADCAST_BYTES,
     k_col: str | None = None,
+    scale_col: str | None = None,
 ) -> DataFrame | None:
     """Exact top-k with the item matrix broadcast; None when it exceeds ``max_bytes``.
 
-    Returns (query_col, rank, item_col, score) with rank from 1.
+    Returns (query_col, rank, item_col, score) with rank from 1. ``k_col`` and ``scale_col``
+    are as in ``blocked_topk``.
     """
     spark = queries.sparkSession
     stats = items.agg(F.count(F.lit(1)).alias("n"), F.max(F.size(vector_col)).alias("d")).collect()[0]
     n, d = stats["n"], stats["d"] or 0
-    if n * max(d, 1) * 8 > max_bytes:
+    if n * max(d, 1) * _width(items.schema[vector_col]) > max_bytes:
         return None
-    table = items.select(F.col(item_col).cast("string").alias("i"), F.col(vector_col).alias("v")).toArrow()
-    shared = spark.sparkContext.broadcast((table.column("i").to_pylist(), _matrix(table.column("v"))))
+    scale = (F.lit(None) if scale_col is None else F.col(scale_col)).cast("double").alias("s")
+    table = items.select(F.col(item_col).cast("string").alias("i"), F.col(vector_col).alias("v"), scale).toArrow()
+    shared = spark.sparkContext.broadcast((table.column("i").combine_chunks(), _matrix(table.column("v")), _divisors(table)))
 
     def run(batches):
-        i_ids, i_mat = shared.value
-        i_ids, found = pa.array(i_ids, pa.string()), None
+        i_ids, i_mat, i_scale = shared.value
+        found = None
         for batch in batches:
             if batch.num_rows == 0 or len(i_ids) == 0:
                 continue
-            found = found or Vectors(i_mat)
-            for part in _search(batch.column("q"), Vectors(_matrix(batch.column("v"))), i_ids, found, batch.column("k").to_numpy()):
+            found = found or Vectors(i_mat, i_scale)
+            queries = Vectors(_matrix(batch.column("v")), _divisors(batch))
+            for part in _search(batch.column("q"), queries, i_ids, found, batch.column("k").to_numpy()):
                 yield pa.RecordBatch.from_arrays(part[:4], [query_col, "rank", item_col, "score"])
 
-    wanted = queries.select(F.col(query_col).cast("string").alias("q"), F.col(vector_col).alias("v"), (F.lit(k) if k_col is None else F.col(k_col)).cast("int").alias("k"))
+    wanted = queries.select(F.col(query_col).cast("string").alias("q"), F.col(vector_col).alias("v"), scale, (F.lit(k) if k_col is None else F.col(k_col)).cast("int").alias("k"))
     schema = T.StructType([T.StructField(query_col, T.StringType()), T.StructField("rank", T.IntegerType()),
                            T.StructField(item_col, T.StringType()), T.StructField("score", T.DoubleType())])
-    return spread(wanted).mapInArrow(run, schema)
+    return wanted.repartition(spark.sparkContext.defaultParallelism * GROUPS_PER_CORE, "q").mapInArrow(run, schema)
 
 
 def _block_search(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -241,7 +267,7 @@ def _block_search(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _blocks(queries: DataFrame, items: DataFrame, k: int, query_block_bytes: int, item_block_bytes: int) -> tuple[int, int]:
     """How many blocks of queries and of items to search."""
     size = lambda df: df.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.size("_v").cast("long")), F.lit(0))).first()
-    width = 4 if items.schema["_v"].dataType.elementType == T.FloatType() else 8
+    width = _width(items.schema["_v"])
     (n, q_size), (_, i_size) = size(queries), size(items)
     item_blocks = max(1, -(-i_size * width // item_block_bytes))
     groups = queries.sparkSession.sparkContext.defaultParallelism * GROUPS_PER_CORE

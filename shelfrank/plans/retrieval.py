@@ -90,8 +90,9 @@ def exact_topk(users: DataFrame, items: DataFrame, k: int = TOP_K, k_col: str |
 
     With ``k_col``, a column of ``users`` says how many items each one wants, at most k.
     """
-    fast = broadcast_topk(users, items, k, "user_ref", "asin", k_col=k_col)
-    return fast if fast is not None else blocked_topk(users, items, k, "user_ref", "asin", k_col=k_col, **_sent(users, items))
+    options = {"k_col": k_col, **_sent(users, items)}
+    fast = broadcast_topk(users, items, k, "user_ref", "asin", **options)
+    return fast if fast is not None else blocked_topk(users, items, k, "user_ref", "asin", **options)
 
 
 def train_centroids(items: DataFrame, n_cells: int = N_CELLS, seed: int = 42, max_iter: int = 20) -> np.ndarray:

@@ -79,7 +79,11 @@ def test_single_precision_vectors_with_divisors(spark):
     random = np.random.RandomState(3)
     q, i = random.randn(40, 8).astype("float32"), random.randn(3000, 8).astype("float32")
     rows = lambda name, m: spark.createDataFrame([(f"{name}{n:05}", v.tolist(), 2.0 + n) for n, v in enumerate(m)], f"{name} string, v array<float>, by double")
-    found = vs.blocked_topk(rows("u", q), rows("i", i), 20, "u", "i", vector_col="v", scale_col="by", item_block_bytes=30000).orderBy("u", "rank").collect()
+    sides, columns = (rows("u", q), rows("i", i), 20, "u", "i"), {"vector_col": "v", "scale_col": "by"}
+    found = vs.blocked_topk(*sides, **columns, item_block_bytes=30000).orderBy("u", "rank").collect()
+    # 3000 vectors of 8 elements with 4 bytes each just fit.
+    assert vs.broadcast_topk(*sides, **columns, max_bytes=96000).orderBy("u", "rank").collect() == found
+    assert vs.broadcast_topk(*sides, **columns, max_bytes=95999) is None
     scores = (q / (2.0 + np.arange(40.0))[:, None]) @ (i / (2.0 + np.arange(3000.0))[:, None]).T
     assert [r["i"] for r in found] == [f"i{n:05}" for row in scores for n in np.argsort(-row)[:20]]
     assert np.allclose([r["score"] for r in found], np.sort(-scores, axis=1)[:, :20].ravel() * -1, atol=1e-12)
